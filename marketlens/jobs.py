@@ -12,7 +12,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import catalog, customers, revenue, service, store
+from marketlens.plans import (
+    approximate,
+    catalog,
+    customers,
+    exploration,
+    kpis,
+    profiles,
+    revenue,
+    service,
+    store,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,3 +91,89 @@ five_star_share = on_master(service.five_star_share)
 state_rating = on_master(service.state_rating)
 repeat_vs_new_rating = on_master(service.repeat_vs_new_rating)
 spend_by_score = on_master(service.spend_by_score)
+
+
+def _on_merge_and_master(analysis: Callable[[DataFrame, DataFrame], DataFrame]) -> Job:
+    def job(spark: SparkSession, input_dir: str) -> DataFrame:
+        return analysis(store.raw_merge(spark, input_dir), store.master(spark, input_dir))
+
+    job.__name__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+def _on_merge(analysis: Callable[[DataFrame], DataFrame]) -> Job:
+    def job(spark: SparkSession, input_dir: str) -> DataFrame:
+        return analysis(store.raw_merge(spark, input_dir))
+
+    job.__name__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+# Exploratory tables
+delivery_days_by_score = on_master(exploration.delivery_days_by_score)
+freight_by_state = on_master(exploration.freight_by_state)
+price_by_category = on_master(exploration.price_by_category)
+late_share_of_delivered = on_master(exploration.late_share_of_delivered)
+delivery_days_by_state = on_master(exploration.delivery_days_by_state)
+delivery_days_busiest_states = on_master(exploration.delivery_days_busiest_states)
+score_by_category_volume = on_master(exploration.score_by_category_volume)
+category_rating_extremes = on_master(exploration.category_rating_extremes)
+one_vs_five_star = on_master(exploration.one_vs_five_star)
+category_item_revenue = on_master(exploration.category_item_revenue)
+best_rated_sellers = on_master(exploration.best_rated_sellers)
+seller_item_revenue = on_master(exploration.seller_item_revenue)
+reviews_by_seller_state = on_master(exploration.reviews_by_seller_state)
+payment_by_installment = on_master(exploration.payment_by_installment)
+approval_delivery_correlation = on_master(exploration.approval_delivery_correlation)
+late_shipping_sellers = on_master(exploration.late_shipping_sellers)
+late_rate_by_state = on_master(exploration.late_rate_by_state)
+delivery_days_by_score_and_lateness = on_master(exploration.delivery_days_by_score_and_lateness)
+
+# Profiles
+schema_profile = on_master(profiles.schema_profile)
+master_null_counts = _on_merge_and_master(profiles.master_null_counts)
+null_patterns = _on_merge(profiles.null_patterns)
+describe_numeric = on_master(profiles.describe_numeric)
+describe_text = on_master(profiles.describe_text)
+duplicate_count = on_master(profiles.duplicate_count)
+value_counts = on_master(profiles.value_counts)
+payment_type_shares = on_master(profiles.payment_type_shares)
+crosstabs = on_master(profiles.crosstabs)
+pair_counts = on_master(profiles.pair_counts)
+pair_correlations = on_master(profiles.pair_correlations)
+correlation_matrix = on_master(profiles.correlation_matrix)
+measure_histograms = on_master(profiles.measure_histograms)
+density_curves = on_master(profiles.density_curves)
+box_stats = on_master(profiles.box_stats)
+grouped_box_stats = on_master(profiles.grouped_box_stats)
+means_with_intervals = on_master(profiles.means_with_intervals)
+frequent_city_rows = on_master(profiles.frequent_city_rows)
+scatter_grids = on_master(profiles.scatter_grids)
+order_rollup = on_master(profiles.order_rollup)
+
+# Dashboard figures and sketches
+kpi_drilldown = on_master(kpis.kpi_drilldown)
+kpi_by_punctuality = on_master(kpis.kpi_by_punctuality)
+approx_monthly_unique_buyers = on_master(approximate.approx_monthly_unique_buyers)
+approx_payment_quantiles = on_master(approximate.approx_payment_quantiles)
+
+
+def kpi_slice(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivered KPIs for purchases in 2022 by buyers in the three largest states."""
+    return kpis.kpi_slice(
+        store.master(spark, input_dir), "2022-01-01", "2022-12-31", states=["sp", "rj", "mg"]
+    )
+
+
+def geo_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean coordinates and sample count per geolocation (state, city)."""
+    from marketlens.plans.master import geo_centroids as centroids
+
+    return centroids(store.typed_inputs(spark, input_dir)["geolocation"])
+
+
+def dedupe_master_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The master with exact repeated rows removed."""
+    return store.master(spark, input_dir).distinct()
