@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.plans import (
     approximate,
@@ -20,9 +21,18 @@ from marketlens.plans import (
     kpis,
     profiles,
     revenue,
+    maintenance,
+    reports,
     service,
     store,
 )
+from marketlens.plans.master import merge_inputs
+from marketlens.schemas import INPUT_NAMES
+from marketlens.session import new_path, run_dir
+from marketlens.sources import csv
+from marketlens.sources.catalog import preview, publish_table, read_table
+from marketlens.sources.inputs import feed_path, ingest_report, read_raw, type_input
+from marketlens.streaming import feeds
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -177,3 +187,108 @@ def geo_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
 def dedupe_master_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The master with exact repeated rows removed."""
     return store.master(spark, input_dir).distinct()
+
+
+# Sources, maintenance and reports
+
+REPORT_DATABASE = "marketlens_reports"
+MASTER_DATABASE = "marketlens"
+
+
+def _database_location(spark: SparkSession, database: str) -> str:
+    return f"{run_dir(spark)}/warehouse/{database}.db"
+
+
+def ingest_raw_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the nine inputs as typed tables and report missing and unparseable values."""
+    store.typed_inputs(spark, input_dir)
+    return ingest_report(spark, input_dir)
+
+
+def master_csv_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Export the master to a headered CSV folder and read it back with the master schema."""
+    m = store.master(spark, input_dir)
+    return csv.round_trip(m, new_path(spark, "master-csv"))
+
+
+def published_copy(m: DataFrame) -> DataFrame:
+    """The master as published to a database: missing delivery days written as 0."""
+    return m.withColumn("delivery_days", F.coalesce(F.col("delivery_days"), F.lit(0)).cast("bigint"))
+
+
+def publish_master_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace the catalog table ``marketlens.master`` with the master; report its row count."""
+    m = store.master(spark, input_dir)
+    return publish_table(
+        published_copy(m), MASTER_DATABASE, "master", _database_location(spark, MASTER_DATABASE)
+    )
+
+
+def master_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first five master rows by order, item, payment and review."""
+    m = store.master(spark, input_dir)
+    return preview(m, ["order_id", "order_item_id", "payment_sequential", "review_id"], 5)
+
+
+def master_upsert_by_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build the master from all but the last purchase month, then upsert the last month.
+
+    The batch replaces every stored row of each of its orders; the result is
+    re-derived (imputation included) and stored.
+    """
+    raw = {n: read_raw(spark, input_dir, n) for n in INPUT_NAMES}
+    earlier, latest = maintenance.split_last_month(raw["market_orders"])
+
+    def merged_for(orders: DataFrame) -> DataFrame:
+        part = maintenance.inputs_for_orders(raw, orders)
+        typed = {n: type_input(part[n], n) for n in INPUT_NAMES}
+        return merge_inputs(typed)
+
+    stored = store.write_table(merged_for(earlier), new_path(spark, "merge-base"))
+    batch = store.write_table(merged_for(latest), new_path(spark, "merge-batch"))
+    updated = store.write_table(maintenance.upsert_orders(stored, batch), new_path(spark, "merge-upserted"))
+    return store.write_table(maintenance.master_from_merge(updated), new_path(spark, "master-upserted"))
+
+
+def narrow_master_types(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the master with narrowed integer types and 32-bit float measures; report the types."""
+    narrowed, report = maintenance.narrow_types(store.master(spark, input_dir), floats=True)
+    store.write_table(narrowed, new_path(spark, "master-narrow"))
+    return report
+
+
+def stream_orders_to_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream the raw orders into a typed orders table partitioned by purchase month."""
+    return feeds.orders_to_table(
+        spark, feed_path(input_dir, "market_orders"), new_path(spark, "orders-table"), new_path(spark, "orders-ckpt")
+    )
+
+
+def stream_daily_order_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Running order counts per purchase day and status from the order stream."""
+    return feeds.daily_order_status(
+        spark, feed_path(input_dir, "market_orders"), new_path(spark, "daily-status"), new_path(spark, "daily-status-ckpt")
+    )
+
+
+def stream_daily_review_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Running review counts and mean scores per creation day from the review stream."""
+    return feeds.daily_review_scores(
+        spark, feed_path(input_dir, "reviews"), new_path(spark, "daily-reviews"), new_path(spark, "daily-reviews-ckpt")
+    )
+
+
+def business_question_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the master, run the forty questions on the published table, store each answer."""
+    publish_master_table(spark, input_dir).collect()
+    published = read_table(spark, MASTER_DATABASE, "master")
+    return reports.business_question_report(
+        published, REPORT_DATABASE, _database_location(spark, REPORT_DATABASE)
+    )
+
+
+def exploration_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Profile the master and store every exploratory table."""
+    return reports.exploration_report(
+        store.master(spark, input_dir), REPORT_DATABASE, _database_location(spark, REPORT_DATABASE)
+    )

@@ -108,3 +108,13 @@ def ingest_report(spark: SparkSession, input_dir: str, fmt: str = "parquet") ->
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def feed_path(input_dir: str, name: str) -> str:
+    """A glob naming input ``name``'s file or folder, usable as a stream source.
+
+    A streaming file source needs a folder or a pattern; the bracketed last
+    letter turns the input's own path into a pattern that matches only it.
+    """
+    path = input_path(input_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
