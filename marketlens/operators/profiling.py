@@ -24,7 +24,8 @@ def pearson(x: Column, y: Column) -> Column:
     clamped to [-1, 1] against rounding.
     """
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip NULLs, so the clamp must not see a NULL r.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def schema_profile(df: DataFrame) -> DataFrame:

@@ -127,15 +127,28 @@ def imputation_values(raw: DataFrame) -> dict[str, object]:
         for r in exact_quantiles(stacked, "value", [0.5], by=["column_name"], names=["median"]).collect()
     }
     values: dict[str, object] = {c: medians.get(c) for c in PRODUCT_MEASURES}
-    for c in PAYMENT_COLUMNS:
-        row = (
-            raw.where(F.col(c).isNotNull())
-            .groupBy(c)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.min_by(c, F.struct((-F.col("n")).alias("k"), F.col(c).alias("v"))).alias("mode"))
-            .collect()
-        )
-        values[c] = row[0]["mode"] if row else None
+    # All four modes in one job: each row contributes one (column, value) entry
+    # per payment column; a tie in count goes to the smallest value.
+    def only(i: int) -> Column:
+        fields = [
+            (F.col(c) if j == i else F.lit(None).cast(raw.schema[c].dataType)).alias(c)
+            for j, c in enumerate(PAYMENT_COLUMNS)
+        ]
+        return F.struct(F.lit(i).alias("i"), *fields)
+
+    entries = F.array(*[only(i) for i in range(len(PAYMENT_COLUMNS))])
+    counted = (
+        raw.select(F.explode(entries).alias("e"))
+        .where(F.greatest(*[F.col(f"e.{c}").isNotNull() for c in PAYMENT_COLUMNS]))
+        .select("e.*")
+        .groupBy("i", *PAYMENT_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    key = F.struct((-F.col("n")).alias("k"), *[F.col(c) for c in PAYMENT_COLUMNS])
+    best = counted.groupBy("i").agg(F.min_by(F.struct(*PAYMENT_COLUMNS), key).alias("m"))
+    modes = {r["i"]: r["m"] for r in best.collect()}
+    for i, c in enumerate(PAYMENT_COLUMNS):
+        values[c] = modes[i][c] if i in modes else None
     return values
 
 

@@ -53,7 +53,7 @@ def raw_merge(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> Data
     """The 44-column merge before cleaning, stored once."""
     key = _key(spark, input_dir, "merge", fmt)
     if key not in _TABLES:
-        merged = merge_inputs(typed_inputs(spark, input_dir, fmt))
+        merged = merge_inputs(read_inputs(spark, input_dir, fmt))
         _TABLES[key] = write_table(merged, new_path(spark, f"merge-{_slug(input_dir)}"))
     return _TABLES[key]
 
