@@ -214,11 +214,21 @@ def integer_columns(df: DataFrame) -> list[str]:
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of columns (diagonal included), pairwise complete.
 
-    Each unordered pair is aggregated once and reported in both orders.
+    Each row is expanded into one (a, b, x, y) entry per unordered pair and the
+    pairs are aggregated as groups, so the aggregation has four functions
+    whatever the number of columns (partial aggregation keeps one buffer per
+    pair per task).  Each pair is then reported in both orders.
     """
     columns = columns or integer_columns(df)
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    half = correlations(df, pairs).select(F.col("x_column").alias("a"), F.col("y_column").alias("b"), "r")
+    entries = [
+        F.struct(
+            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")
+        )
+        for a, b in pairs
+    ]
+    stacked = df.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    half = stacked.groupBy("a", "b").agg(pearson(F.col("x"), F.col("y")).alias("r"))
     mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
     return half.unionByName(mirrored)
 
