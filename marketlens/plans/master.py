@@ -13,9 +13,13 @@ Plan shape, chosen for large inputs:
   share one hash partitioning of the order side;
 * buyer records are joined to per-(state, city) geolocation centroids before
   meeting the orders, so the geolocation join never multiplies rows;
-* join strategies are left to Catalyst and adaptive execution, which
-  broadcast a side only when its measured size is under the threshold and
-  split skewed partitions (a single seller may hold a tenth of all items);
+* catalogue sides (geolocation centroids, category translations, products,
+  sellers) are broadcast only after a row count shows they are under a
+  bound; beyond it they are shuffle-joined and adaptive execution splits
+  skewed partitions.  Broadcasting them matters: the largest city holds
+  about 30% of buyers, one seller a tenth of all items, and the translation
+  table has a few dozen keys, all of which would crowd a few tasks in a
+  shuffle join;
 * imputation statistics (medians and modes over master rows) are computed
   from the stored merge in one pass each and applied as literals.
 """
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import normalize_label, strip_space
 from marketlens.functions.timestamps import floor_days
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.schemas import (
     MASTER,
@@ -82,6 +87,7 @@ def merge_inputs(t: dict[str, DataFrame]) -> DataFrame:
         F.col("lat").alias("geolocation_lat"),
         F.col("lng").alias("geolocation_lng"),
     )
+    centroids = broadcast_if_small(centroids)
     buyers = t["market_customers"]
     buyers = buyers.join(
         centroids,
@@ -91,9 +97,9 @@ def merge_inputs(t: dict[str, DataFrame]) -> DataFrame:
     )
     items = (
         t["order_items"]
-        .join(t["products"], "product_id", "left")
-        .join(t["category_translation"], "product_category_name", "left")
-        .join(t["sellers"], "seller_id", "left")
+        .join(broadcast_if_small(t["products"]), "product_id", "left")
+        .join(broadcast_if_small(t["category_translation"]), "product_category_name", "left")
+        .join(broadcast_if_small(t["sellers"]), "seller_id", "left")
     )
     merged = (
         t["market_orders"]
