@@ -242,3 +242,16 @@ def keep_frequent(df: DataFrame, column: str, k: int, rarest: bool = False) -> D
     order = F.col("_n").asc() if rarest else F.col("_n").desc()
     chosen = per.orderBy(order, F.col(column).asc()).limit(k).select(column)
     return df.join(F.broadcast(chosen), column, "left_semi")
+
+
+def top_values(df: DataFrame, column: str, k: int | None = None, by: str = "count") -> DataFrame:
+    """Frequencies of ``column``'s non-null values: all, or the ``k`` most frequent.
+
+    ``by="count"`` orders by frequency (ties by value), ``by="value"`` by the
+    value itself.  With ``k`` the ordered limit keeps ``k`` rows per task
+    before merging.
+    """
+    per = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    order = [F.col("rows").desc(), F.col(column).asc()] if by == "count" else [F.col(column).asc()]
+    per = per.orderBy(*order)
+    return per.limit(k) if k else per

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import normalize_label, strip_space
-from marketlens.functions.timestamps import floor_days
+from marketlens.functions.timestamps import floor_days, parse_timestamp
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.schemas import (
@@ -79,35 +79,74 @@ def geo_centroids(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def merge_inputs(t: dict[str, DataFrame]) -> DataFrame:
-    """Left-join the nine typed inputs into the 44-column merge, before cleaning."""
-    centroids = geo_centroids(t["geolocation"]).select(
+def _suffix_clashes(left: DataFrame, right: DataFrame, keys: list[str], suffix: str) -> DataFrame:
+    """Rename right-hand columns that clash with left-hand ones (keys excepted)."""
+    clashes = {c: f"{c}{suffix}" for c in right.columns if c in left.columns and c not in keys}
+    return right.withColumnsRenamed(clashes) if clashes else right
+
+
+def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each order's buyer record (identity and location); repeated records multiply."""
+    return orders.join(customers, "customer_id", "left")
+
+
+def join_geo(df: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add geolocation centroids on the buyer's raw (state, city); one match at most."""
+    cents = centroids.select(
         "geolocation_state",
         "geolocation_city",
         F.col("lat").alias("geolocation_lat"),
         F.col("lng").alias("geolocation_lng"),
     )
-    centroids = broadcast_if_small(centroids)
-    buyers = t["market_customers"]
-    buyers = buyers.join(
-        centroids,
-        (buyers["customer_state"] == centroids["geolocation_state"])
-        & (buyers["customer_city"] == centroids["geolocation_city"]),
-        "left",
-    )
-    items = (
-        t["order_items"]
-        .join(broadcast_if_small(t["products"]), "product_id", "left")
-        .join(broadcast_if_small(t["category_translation"]), "product_category_name", "left")
-        .join(broadcast_if_small(t["sellers"]), "seller_id", "left")
-    )
-    merged = (
-        t["market_orders"]
-        .join(buyers, "customer_id", "left")
-        .join(items, "order_id", "left")
-        .join(t["payments"], "order_id", "left")
-        .join(t["reviews"], "order_id", "left")
+    cents = broadcast_if_small(cents)
+    on = (df["customer_state"] == cents["geolocation_state"]) & (df["customer_city"] == cents["geolocation_city"])
+    return df.join(cents, on, "left")
+
+
+def join_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Add category and dimensions to items."""
+    return items.join(broadcast_if_small(products), "product_id", "left")
+
+
+def translate_categories(df: DataFrame, category: DataFrame) -> DataFrame:
+    """Add the English category name; NULL when the category has no translation."""
+    return df.join(broadcast_if_small(category), "product_category_name", "left")
+
+
+def join_sellers(df: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Add seller location."""
+    return df.join(broadcast_if_small(sellers), "seller_id", "left")
+
+
+def join_items(df: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per item; orders without items keep one row."""
+    return df.join(items, "order_id", "left")
+
+
+def join_payments(df: DataFrame, payments: DataFrame) -> DataFrame:
+    """Multiply rows by the order's payments; clashing payment columns get ``_payment``."""
+    return df.join(_suffix_clashes(df, payments, ["order_id"], "_payment"), "order_id", "left")
+
+
+def join_reviews(df: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Multiply rows by the order's reviews; clashing review columns get ``_review``."""
+    return df.join(_suffix_clashes(df, reviews, ["order_id"], "_review"), "order_id", "left")
+
+
+def merge_inputs(t: dict[str, DataFrame]) -> DataFrame:
+    """Left-join the nine typed inputs into the 44-column merge, before cleaning.
+
+    Items are enriched with products, translations and sellers first, and
+    buyers with geolocation centroids, so that the three ``order_id`` joins
+    (items, payments, reviews) come last and share one partitioning.
+    """
+    buyers = join_geo(t["market_customers"], geo_centroids(t["geolocation"]))
+    items = join_sellers(
+        translate_categories(join_products(t["order_items"], t["products"]), t["category_translation"]),
+        t["sellers"],
     )
+    merged = join_items(join_customers(t["market_orders"], buyers), items)
+    merged = join_reviews(join_payments(merged, t["payments"]), t["reviews"])
     return merged.select(*RAW_MERGE_COLUMNS)
 
 
@@ -164,45 +203,138 @@ def _fill(c: str, value: object, dtype: str) -> Column:
     return F.coalesce(F.col(c).cast(dtype), F.lit(value).cast(dtype))
 
 
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Remove columns (the untranslated category name)."""
+    return df.drop(*columns)
+
+
+def impute_median(df: DataFrame, medians: dict[str, float]) -> DataFrame:
+    """Fill numeric columns with their medians; the columns widen to double."""
+    return df.withColumns({c: _fill(c, v, "double") for c, v in medians.items()})
+
+
+def impute_mode(df: DataFrame, modes: dict[str, object]) -> DataFrame:
+    """Fill columns with their most frequent value, keeping each column's type."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.withColumns({c: _fill(c, v, types[c]) for c, v in modes.items()})
+
+
+def impute_labels(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Fill text columns with fixed labels."""
+    return df.fillna(mapping)
+
+
+def impute_coordinates(df: DataFrame, columns: tuple[str, ...] = ("geolocation_lat", "geolocation_lng")) -> DataFrame:
+    """Missing coordinates become 0."""
+    return df.fillna(0.0, subset=list(columns))
+
+
+def normalize_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Lower-case and strip Unicode white space; NULL stays NULL."""
+    return df.withColumns({c: normalize_label(c) for c in columns})
+
+
+def recode_categories(df: DataFrame, mapping: dict[str, str], column: str = "product_category_name_english") -> DataFrame:
+    """Strip the category name, then replace whole values per ``mapping``."""
+    stripped = strip_space(column)
+    recoded = stripped
+    for old, new in mapping.items():
+        recoded = F.when(stripped == F.lit(old), F.lit(new)).otherwise(recoded)
+    return df.withColumn(column, recoded)
+
+
+def coerce_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Parse text timestamps strictly; bad text becomes NULL.  Typed columns pass."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: parse_timestamp(c) for c in columns if types.get(c) == "string"})
+
+
+def coerce_numeric(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to numeric types; text that is no number becomes NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def conform_labels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Give label and identifier columns a plain text type."""
+    return df.withColumns({c: F.col(c).cast("string") for c in columns})
+
+
+def tidy_columns(df: DataFrame) -> DataFrame:
+    """Strip column names, then keep the first of each repeated name."""
+    stripped = [c.strip() for c in df.columns]
+    renamed = df.toDF(*[f"_c{i}" for i in range(len(stripped))])
+    seen: dict[str, int] = {}
+    for i, name in enumerate(stripped):
+        seen.setdefault(name, i)
+    return renamed.select(*[F.col(f"_c{i}").alias(name) for name, i in seen.items()])
+
+
 def clean(raw: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Impute, normalise and recode the merge; product measures widen to double."""
-    types = dict((n, t.simpleString()) for n, t in MASTER)
-    out: dict[str, Column] = {}
-    for c in PRODUCT_MEASURES:
-        out[c] = _fill(c, values.get(c), "double")
-    for c in PAYMENT_COLUMNS:
-        out[c] = _fill(c, values.get(c), types[c])
-    out["review_comment_title"] = F.coalesce(F.col("review_comment_title"), F.lit(NO_COMMENT))
-    out["review_comment_message"] = F.coalesce(F.col("review_comment_message"), F.lit(NO_COMMENT))
-    out["geolocation_state"] = F.coalesce(F.col("geolocation_state"), F.lit(UNKNOWN))
-    out["geolocation_city"] = F.coalesce(F.col("geolocation_city"), F.lit(UNKNOWN))
-    out["geolocation_lat"] = F.coalesce(F.col("geolocation_lat"), F.lit(0.0))
-    out["geolocation_lng"] = F.coalesce(F.col("geolocation_lng"), F.lit(0.0))
-    for c in NORMALISED_LABELS:
-        base = out.get(c, F.col(c))
-        out[c] = normalize_label(base)
-    category = strip_space(F.coalesce(F.col("product_category_name_english"), F.lit(UNKNOWN)))
-    recoded = category
-    for old, new in CATEGORY_RECODES.items():
-        recoded = F.when(category == F.lit(old), F.lit(new)).otherwise(recoded)
-    out["product_category_name_english"] = recoded
-    return raw.withColumns(out).drop("product_category_name")
+    """Impute, normalise and recode the merge, in that order."""
+    df = drop_columns(raw, ["product_category_name"])
+    df = impute_median(df, {c: values.get(c) for c in PRODUCT_MEASURES})
+    df = impute_labels(
+        df,
+        {
+            "review_comment_title": NO_COMMENT,
+            "review_comment_message": NO_COMMENT,
+            "product_category_name_english": UNKNOWN,
+            "geolocation_state": UNKNOWN,
+            "geolocation_city": UNKNOWN,
+        },
+    )
+    df = impute_mode(df, {c: values.get(c) for c in PAYMENT_COLUMNS})
+    df = impute_coordinates(df)
+    df = normalize_text(df, NORMALISED_LABELS)
+    return recode_categories(df, CATEGORY_RECODES)
+
+
+def delivery_days() -> Column:
+    """Floored days from purchase to delivery to the customer."""
+    return floor_days("order_purchase_timestamp", "order_delivered_customer_date")
+
+
+def delivered_flag() -> Column:
+    """1 when a delivery time exists (whatever the status), else 0."""
+    return delivery_days().isNotNull().cast("int")
+
+
+def late_delivery_flag() -> Column:
+    """1 when delivered after the estimate, else 0; never NULL."""
+    return F.when(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), 1).otherwise(0)
+
+
+def item_revenue() -> Column:
+    """Price plus freight; NULL for orders without items."""
+    return F.col("price") + F.col("freight_value")
+
+
+def is_installment() -> Column:
+    """1 when paid in more than one installment, else 0."""
+    return F.when(F.col("payment_installments") > 1, 1).otherwise(0)
+
+
+def payment_approval_delay() -> Column:
+    """Floored days from purchase to payment approval."""
+    return floor_days("order_purchase_timestamp", "order_approved_at")
+
+
+def shipping_delay_days() -> Column:
+    """Floored days from the shipping limit to the carrier hand-off; negative when early."""
+    return floor_days("shipping_limit_date", "order_delivered_carrier_date")
 
 
 def add_features(df: DataFrame) -> DataFrame:
     """Derived delivery, payment and revenue columns."""
-    delivery_days = floor_days("order_purchase_timestamp", "order_delivered_customer_date")
     return df.withColumns(
         {
-            "delivery_days": delivery_days,
-            "delivered_flag": delivery_days.isNotNull().cast("int"),
-            "late_delivery_flag": F.when(
-                F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), 1
-            ).otherwise(0),
-            "revenue": F.col("price") + F.col("freight_value"),
-            "is_installment": F.when(F.col("payment_installments") > 1, 1).otherwise(0),
-            "payment_approval_delay": floor_days("order_purchase_timestamp", "order_approved_at"),
-            "shipping_delay_days": floor_days("shipping_limit_date", "order_delivered_carrier_date"),
+            "delivery_days": delivery_days(),
+            "delivered_flag": delivered_flag(),
+            "late_delivery_flag": late_delivery_flag(),
+            "revenue": item_revenue(),
+            "is_installment": is_installment(),
+            "payment_approval_delay": payment_approval_delay(),
+            "shipping_delay_days": shipping_delay_days(),
         }
     )
 

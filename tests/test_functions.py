@@ -65,3 +65,29 @@ def test_exact_ratio_rounds_half_away_from_zero(spark, num, den, factor, ns, exp
     value = Decimal(num) if isinstance(num, int) else num
     df = spark.createDataFrame([(value, den)], f"n decimal(20,{ns}), d bigint")
     assert df.select(exact_ratio("n", "d", factor=factor, num_scale=ns)).collect()[0][0] == expected
+
+
+def test_cleaning_steps(spark):
+    from marketlens.plans.master import coerce_numeric, coerce_timestamps, recode_categories, tidy_columns
+
+    # Made-up dirty values.
+    df = spark.createDataFrame(
+        [(" fashon_bags ", "12.50", "2022-01-01 10:00:00"), ("sports-leisure", "abc", "2022-02-30 10:15:00")],
+        "product_category_name_english string, price string, ts string",
+    )
+    out = coerce_timestamps(coerce_numeric(recode_categories(df, {"fashon_bags": "fashion_bags", "sports-leisure": "sports_leisure"}), {"price": "decimal(12,2)"}), ["ts"])
+    rows = out.collect()
+    assert [r[0] for r in rows] == ["fashion_bags", "sports_leisure"]
+    assert [r[1] for r in rows] == [Decimal("12.50"), None]
+    assert rows[0][2] == dt.datetime(2022, 1, 1, 10, 0) and rows[1][2] is None
+    messy = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int").toDF(" a", "b ", "a")
+    assert tidy_columns(messy).columns == ["a", "b"]
+    assert tidy_columns(messy).collect()[0] == (1, 2)
+
+
+def test_top_values(spark):
+    from marketlens.operators.profiling import top_values
+
+    df = spark.createDataFrame([(v,) for v in ["x", "y", "y", "z", "z", None]], "v string")
+    assert [tuple(r) for r in top_values(df, "v", 2).collect()] == [("y", 2), ("z", 2)]
+    assert [r[0] for r in top_values(df, "v", by="value").collect()] == ["x", "y", "z"]
