@@ -292,3 +292,21 @@ def exploration_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.exploration_report(
         store.master(spark, input_dir), REPORT_DATABASE, _database_location(spark, REPORT_DATABASE)
     )
+
+
+def master_by_purchase_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the master partitioned by purchase month; rows per stored month."""
+    stored = store.master_by_month(spark, input_dir)
+    return stored.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("rows")).orderBy(
+        F.col("purchase_month").asc_nulls_first()
+    )
+
+
+def kpi_slice_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 2022 big-three-states KPI slice, read from the month-partitioned master."""
+    return kpis.kpi_slice_by_month(
+        store.master_by_month(spark, input_dir), "2022-01-01", "2022-12-31", states=["sp", "rj", "mg"]
+    )
+
+
+review_answer_lag = on_master(kpis.review_answer_lag)

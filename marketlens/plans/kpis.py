@@ -97,3 +97,48 @@ def kpi_by_punctuality(m: DataFrame) -> DataFrame:
     """KPIs of delivered rows, on time (0) against delayed (1)."""
     per = _per_order(delivered_rows(m), ["late_delivery_flag"])
     return per.groupBy("late_delivery_flag").agg(*_figures()).orderBy("late_delivery_flag")
+
+
+def month_bounds(date_from: dt.date | str | None, date_to: dt.date | str | None) -> Column | None:
+    """A filter on ``purchase_month`` implied by a purchase-date range, for partition pruning."""
+    cond = None
+    if date_from is not None:
+        cond = F.col("purchase_month") >= F.lit(str(date_from)[:7])
+    if date_to is not None:
+        upper = F.col("purchase_month") <= F.lit(str(date_to)[:7])
+        cond = upper if cond is None else cond & upper
+    return cond
+
+
+def kpi_slice_by_month(
+    m_by_month: DataFrame,
+    date_from: dt.date | str | None = None,
+    date_to: dt.date | str | None = None,
+    states: list[str] | None = None,
+    categories: list[str] | None = None,
+) -> DataFrame:
+    """:func:`kpi_slice` over a master stored by purchase month, reading only the months in range."""
+    bounds = month_bounds(date_from, date_to)
+    pruned = m_by_month.where(bounds) if bounds is not None else m_by_month
+    return kpi_slice(pruned, date_from, date_to, states, categories)
+
+
+def review_answer_lag(m: DataFrame) -> DataFrame:
+    """Per review score: distinct reviews and the mean floored days from creation to answer.
+
+    Each review counts once, however many item and payment rows the master
+    repeats it on.
+    """
+    from marketlens.functions.timestamps import floor_days
+
+    reviews = (
+        m.where(F.col("review_id").isNotNull())
+        .select("order_id", "review_id", "review_score", "review_creation_date", "review_answer_timestamp")
+        .distinct()
+    )
+    lag = floor_days("review_creation_date", "review_answer_timestamp")
+    return (
+        reviews.groupBy("review_score")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg(lag).alias("avg_answer_days"))
+        .orderBy(F.col("review_score").asc_nulls_first())
+    )

@@ -81,3 +81,23 @@ def forget(spark: SparkSession, input_dir: str) -> None:
     for cache in (_TABLES, _VALUES):
         for k in [k for k in cache if k[:2] == prefix]:
             del cache[k]
+
+
+def master_by_month(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The master stored partitioned by purchase month (``purchase_month``, yyyy-MM).
+
+    Readers that bound the purchase date then scan only the matching month
+    folders; orders without a valid purchase time sit in the NULL partition.
+    """
+    key = _key(spark, input_dir, "master-by-month", fmt)
+    if key not in _TABLES:
+        from pyspark.sql import functions as F
+
+        from marketlens.functions.timestamps import year_month
+
+        m = master(spark, input_dir, fmt).withColumn("purchase_month", year_month("order_purchase_timestamp"))
+        path = new_path(spark, f"master-by-month-{_slug(input_dir)}")
+        m.repartition("purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(path)
+        schema = m.schema
+        _TABLES[key] = spark.read.schema(schema).parquet(path).select(*[F.col(c) for c in m.columns])
+    return _TABLES[key]

@@ -108,3 +108,24 @@ def test_narrowing_keeps_fractional_columns(spark):
     assert types["product_photos_qty"] == "tinyint"
     assert types["price"] == "decimal(12,2)"
     assert dict(narrowed.dtypes)["product_photos_qty"] == "tinyint"
+
+
+def test_month_partitioned_master_prunes_and_agrees(spark, small_dir):
+    from marketlens.plans import kpis
+
+    m = jobs.build_master(spark, small_dir)
+    months = jobs.master_by_purchase_month(spark, small_dir).collect()
+    assert sum(r.rows for r in months) == m.count()
+    by_month = store.master_by_month(spark, small_dir)
+    sliced = kpis.kpi_slice_by_month(by_month, "2022-01-01", "2022-12-31", states=["sp", "rj", "mg"])
+    plain = kpis.kpi_slice(m, "2022-01-01", "2022-12-31", states=["sp", "rj", "mg"])
+    assert sliced.collect() == plain.collect()
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan
+
+
+def test_review_answer_lag_counts_each_review_once(spark, small_dir):
+    m = jobs.build_master(spark, small_dir)
+    rows = jobs.review_answer_lag(spark, small_dir).collect()
+    distinct = m.where(F.col("review_id").isNotNull()).select("order_id", "review_id", "review_score", "review_creation_date", "review_answer_timestamp").distinct().count()
+    assert sum(r.reviews for r in rows) == distinct
