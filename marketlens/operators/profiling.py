@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 
+# Most distinct column values a crosstab turns into pivot columns.
+MAX_CROSSTAB_COLUMNS = 1000
+
+
 def _lit_name(name: str) -> Column:
     return F.lit(name)
 
@@ -157,14 +161,24 @@ def value_shares(df: DataFrame, column: str) -> DataFrame:
 def crosstab(df: DataFrame, row: str, col: str, name: str) -> DataFrame:
     """Zero-filled counts for every observed row value and column value.
 
-    Uses ``pivot``, whose distinct column values are a small, bounded list.
-    Values are returned as text in long form.
+    Uses ``pivot`` over the column's distinct values.  Those values become
+    output columns, so at most ``MAX_CROSSTAB_COLUMNS`` are accepted: the
+    check reads one more than the bound and fails on a column of
+    unbounded cardinality instead of pulling it to the driver (use
+    ``pair_counts`` for such columns).  Values are returned as text in long
+    form.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(
         as_text(F.col(row), types[row]).alias("r"), as_text(F.col(col), types[col]).alias("c")
     )
-    values = sorted(r["c"] for r in pairs.select("c").distinct().collect())
+    found = pairs.select("c").distinct().limit(MAX_CROSSTAB_COLUMNS + 1).collect()
+    if len(found) > MAX_CROSSTAB_COLUMNS:
+        raise ValueError(
+            f"crosstab column {col!r} has more than {MAX_CROSSTAB_COLUMNS} distinct values; "
+            "use pair_counts for a long-form count of observed pairs"
+        )
+    values = sorted(r["c"] for r in found)
     if not values:
         return pairs.select(
             F.lit(name).alias("table_name"), F.col("r").alias("row_value"), F.col("c").alias("col_value"),

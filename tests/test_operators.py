@@ -80,3 +80,15 @@ def test_median_of_one_to_four(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
     row = exact_quantiles(df, "v", [0.5]).collect()[0]
     assert row["q0"] == 2.5 and row["n"] == 4
+
+
+def test_crosstab_zero_fills_and_bounds_columns(spark, monkeypatch):
+    from marketlens.operators import profiling
+
+    rows = [("a", 1), ("a", 1), ("b", 2), (None, 1), ("c", None)]
+    df = spark.createDataFrame(rows, "r string, c int")
+    got = sorted(tuple(x) for x in profiling.crosstab(df, "r", "c", "t").select("row_value", "col_value", "rows").collect())
+    assert got == [("a", "1", 2), ("a", "2", 0), ("b", "1", 0), ("b", "2", 1)]
+    monkeypatch.setattr(profiling, "MAX_CROSSTAB_COLUMNS", 1)
+    with pytest.raises(ValueError):
+        profiling.crosstab(df, "r", "c", "t")
