@@ -1,4 +1,4 @@
-"""Exploratory tables behind the notebook charts.
+"""Exploratory tables: the grouped figures behind exploratory charts.
 
 Unlike the business questions these use every master row whatever the order
 status, drop NULL group keys, and report unrounded means.  Delivery days are
