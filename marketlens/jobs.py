@@ -139,6 +139,7 @@ payment_by_installment = on_master(exploration.payment_by_installment)
 approval_delivery_correlation = on_master(exploration.approval_delivery_correlation)
 late_shipping_sellers = on_master(exploration.late_shipping_sellers)
 late_rate_by_state = on_master(exploration.late_rate_by_state)
+shipping_corridors = on_master(exploration.shipping_corridors)
 delivery_days_by_score_and_lateness = on_master(exploration.delivery_days_by_score_and_lateness)
 
 # Profiles

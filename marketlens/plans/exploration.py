@@ -225,3 +225,32 @@ def delivery_days_by_score_and_lateness(m: DataFrame) -> DataFrame:
         .agg(mean_of("delivery_days").alias("avg_delivery_days"))
         .orderBy("review_score", "late_delivery_flag")
     )
+
+
+def shipping_corridors(m: DataFrame) -> DataFrame:
+    """Delivery figures per (seller state, customer state) corridor.
+
+    Over rows with a delivery time and both states known: distinct orders,
+    rows, unrounded mean freight and mean delivery days per row, and the
+    percentage of rows delivered after the estimate.  Rows are first reduced
+    to one partial record per (corridor, order), so the distinct-order count
+    needs no set per corridor and a busy corridor is combined map-side.
+    """
+    keys = ["seller_state", "customer_state"]
+    d = m.where((F.col("delivered_flag") == 1) & F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+    per_order = d.groupBy(*keys, "order_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("freight_value").alias("_freight"),
+        F.count("freight_value").alias("_freight_n"),
+        F.sum("delivery_days").alias("_days"),
+        F.count("delivery_days").alias("_days_n"),
+        F.count_if(F.col("late_delivery_flag") == 1).alias("_late"),
+    )
+    per = per_order.groupBy(*keys).agg(
+        F.count("order_id").alias("orders"),
+        F.sum("_rows").alias("rows"),
+        F.try_divide(F.sum("_freight").cast("double"), F.sum("_freight_n")).alias("avg_freight"),
+        F.try_divide(F.sum("_days").cast("double"), F.sum("_days_n")).alias("avg_delivery_days"),
+        F.try_divide(F.sum("_late") * 100.0, F.sum("_rows")).alias("late_pct"),
+    )
+    return per.orderBy(F.col("rows").desc(), *[F.col(k).asc() for k in keys])
