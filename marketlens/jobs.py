@@ -76,6 +76,7 @@ high_spenders_by_state = on_master(customers.high_spenders_by_state)
 metro_vs_rural = on_master(customers.metro_vs_rural)
 metro_vs_rural_rows = on_master(customers.metro_vs_rural_rows)
 churn = on_master(customers.churn)
+cohort_retention = on_master(customers.cohort_retention)
 profit_segments = on_master(customers.profit_segments)
 
 # Categories and sellers

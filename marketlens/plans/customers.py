@@ -9,7 +9,7 @@ two grouped aggregations: (person, order) pairs first, then persons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import exact_ratio, paid, round_money
@@ -182,3 +182,39 @@ def profit_segments(m: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("total_profit").desc_nulls_last())
     )
+
+
+def cohort_retention(m: DataFrame) -> DataFrame:
+    """Monthly purchase cohorts and how many of their persons buy again later.
+
+    Over delivered rows with a purchase time and a known person, a person's
+    cohort is the month of their first purchase.  For each cohort and each
+    month offset since it (0 for the cohort month itself), ``persons`` counts
+    the cohort's persons with a delivered order in that month,
+    ``cohort_persons`` the cohort's size and ``retention_pct`` their ratio.
+    Rows are reduced to distinct (person, month) pairs first, so a heavy
+    buyer contributes one row per month whatever their number of orders.
+    """
+    d = delivered_rows(m).where(F.col(PERSON).isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+    ts = F.col("order_purchase_timestamp")
+    months = d.select(PERSON, (F.year(ts) * 12 + F.month(ts) - 1).alias("_month")).distinct()
+    first = months.groupBy(PERSON).agg(F.min("_month").alias("_first"))
+    offsets = months.join(first, PERSON).select("_first", (F.col("_month") - F.col("_first")).alias("months_since_first"))
+    per = offsets.groupBy("_first", "months_since_first").agg(F.count(F.lit(1)).alias("persons"))
+    # Every person has an offset-0 row, so the cohort size is that row's count;
+    # a cohort holds at most one row per calendar month.
+    in_cohort = Window.partitionBy("_first")
+    per = per.withColumn(
+        "cohort_persons", F.max(F.when(F.col("months_since_first") == 0, F.col("persons"))).over(in_cohort)
+    )
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("_first") / 12).cast("int"), (F.col("_first") % 12 + 1).cast("int"))
+    return (
+        per.select(
+            cohort.alias("cohort_month"),
+            F.col("months_since_first").cast("int").alias("months_since_first"),
+            F.col("persons").cast("bigint").alias("persons"),
+            F.col("cohort_persons").cast("bigint").alias("cohort_persons"),
+            (F.col("persons") * 100.0 / F.col("cohort_persons")).alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since_first")
+    )
