@@ -26,12 +26,10 @@ from marketlens.plans import (
     service,
     store,
 )
-from marketlens.plans.master import merge_inputs
-from marketlens.schemas import INPUT_NAMES
 from marketlens.session import new_path, run_dir
 from marketlens.sources import csv
 from marketlens.sources.catalog import preview, publish_table, read_table
-from marketlens.sources.inputs import feed_path, ingest_report, read_raw, type_input
+from marketlens.sources.inputs import feed_path, ingest_report
 from marketlens.streaming import feeds
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -232,23 +230,17 @@ def master_preview(spark: SparkSession, input_dir: str) -> DataFrame:
     return preview(m, ["order_id", "order_item_id", "payment_sequential", "review_id"], 5)
 
 
-def master_upsert_by_order(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the master from all but the last purchase month, then upsert the last month.
+def upsert_master(spark: SparkSession, stored_merge: DataFrame, raw_inputs: dict[str, DataFrame], batch_orders: DataFrame) -> DataFrame:
+    """Apply a batch of new or changed orders to a stored merged table; return the new master.
 
-    The batch replaces every stored row of each of its orders; the result is
-    re-derived (imputation included) and stored.
+    ``batch_orders`` are raw order rows; their buyer, item, payment and review
+    rows are taken from ``raw_inputs``.  Every stored row of each batch order
+    is replaced by the batch's rows, the updated merge is stored, and the
+    master is re-derived from it (imputation included) and stored.  Applying
+    the same batch twice gives the same table.
     """
-    raw = {n: read_raw(spark, input_dir, n) for n in INPUT_NAMES}
-    earlier, latest = maintenance.split_last_month(raw["market_orders"])
-
-    def merged_for(orders: DataFrame) -> DataFrame:
-        part = maintenance.inputs_for_orders(raw, orders)
-        typed = {n: type_input(part[n], n) for n in INPUT_NAMES}
-        return merge_inputs(typed)
-
-    stored = store.write_table(merged_for(earlier), new_path(spark, "merge-base"))
-    batch = store.write_table(merged_for(latest), new_path(spark, "merge-batch"))
-    updated = store.write_table(maintenance.upsert_orders(stored, batch), new_path(spark, "merge-upserted"))
+    batch = store.write_table(maintenance.merge_for_orders(raw_inputs, batch_orders), new_path(spark, "merge-batch"))
+    updated = store.write_table(maintenance.upsert_orders(stored_merge, batch), new_path(spark, "merge-upserted"))
     return store.write_table(maintenance.master_from_merge(updated), new_path(spark, "master-upserted"))
 
 

@@ -12,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.timestamps import parse_timestamp
 from marketlens.plans.master import finish, imputation_values, merge_inputs
+from marketlens.sources.inputs import type_input
 
 ORDER_TABLES = ("order_items", "payments", "reviews")
 
 
-def purchase_month_text(ts_text: str = "order_purchase_timestamp"):
-    """``yyyy-MM`` from valid text timestamps; NULL for unparseable text."""
-    return F.when(parse_timestamp(F.col(ts_text)).isNotNull(), F.substring(F.col(ts_text), 1, 7))
-
-
 def inputs_for_orders(raw_inputs: dict[str, DataFrame], orders: DataFrame) -> dict[str, DataFrame]:
     """The inputs restricted to ``orders``: their buyer, item, payment and review rows.
 
@@ -38,21 +33,6 @@ def inputs_for_orders(raw_inputs: dict[str, DataFrame], orders: DataFrame) -> di
     return part
 
 
-def split_last_month(raw_text_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders of all but the last purchase month, and the rest.
-
-    Months are the first seven characters of valid purchase text; orders with
-    unparseable purchase text go with the last month.  Input rows keep their
-    text timestamps; the caller parses them.
-    """
-    month = purchase_month_text()
-    last = raw_text_orders.agg(F.max(month).alias("m")).collect()[0]["m"]
-    if last is None:
-        return raw_text_orders.limit(0), raw_text_orders
-    earlier = month < F.lit(last)
-    return raw_text_orders.where(earlier), raw_text_orders.where(~F.coalesce(earlier, F.lit(False)))
-
-
 def upsert_orders(stored_merge: DataFrame, batch_merge: DataFrame) -> DataFrame:
     """Replace every stored merged row of each order in the batch by the batch's rows.
 
@@ -72,6 +52,12 @@ def merge_for(typed_inputs: dict[str, DataFrame]) -> DataFrame:
     return merge_inputs(typed_inputs)
 
 
+def merge_for_orders(raw_inputs: dict[str, DataFrame], orders: DataFrame) -> DataFrame:
+    """The typed merge of ``orders`` (raw text rows) with their own buyer, item, payment and review rows."""
+    part = inputs_for_orders(raw_inputs, orders)
+    return merge_inputs({name: type_input(df, name) for name, df in part.items()})
+
+
 # Columns narrowed to the smallest integer type holding their values.
 INTEGER_SET = [
     "customer_zip_code_prefix",

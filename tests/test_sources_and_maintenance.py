@@ -69,10 +69,42 @@ def test_preview_is_first_rows_by_keys(spark, small_dir):
     assert [tuple(r[k] for k in keys) for r in got] == [tuple(r) for r in want]
 
 
-def test_upsert_by_order_equals_full_build(spark, small_dir):
-    full = jobs.build_master(spark, small_dir)
-    upserted = jobs.master_upsert_by_order(spark, small_dir)
-    assert_same_rows(rows_of_spark(upserted, full.columns), rows_of_spark(full, full.columns), "upsert")
+def test_upsert_master_replaces_changed_orders(spark):
+    from marketlens.sources.inputs import read_raw
+    from marketlens.schemas import INPUT_NAMES
+
+    # Made-up orders: o2 changes its payment and gains an item, o3 is new.
+    common = dict(
+        market_customers=[customer("c1"), customer("c2"), customer("c3")],
+        products=[product("p1"), product("p2")],
+        sellers=[seller()],
+    )
+    before = write_inputs(
+        spark,
+        market_orders=[order("o1", customer_id="c1"), order("o2", customer_id="c2")],
+        order_items=[item("o1", product_id="p1"), item("o2", product_id="p1")],
+        payments=[payment("o1"), payment("o2", payment_value="10.00")],
+        reviews=[review("o1"), review("o2")],
+        **common,
+    )
+    after = write_inputs(
+        spark,
+        market_orders=[order("o1", customer_id="c1"), order("o2", customer_id="c2"), order("o3", customer_id="c3")],
+        order_items=[
+            item("o1", product_id="p1"), item("o2", product_id="p1"), item("o2", order_item_id=2, product_id="p2"),
+            item("o3", product_id="p2"),
+        ],
+        payments=[payment("o1"), payment("o2", payment_value="25.50"), payment("o3")],
+        reviews=[review("o1"), review("o2"), review("o3")],
+        **common,
+    )
+    stored = store.raw_merge(spark, before)
+    raw = {n: read_raw(spark, after, n) for n in INPUT_NAMES}
+    batch_orders = raw["market_orders"].where(F.col("order_id").isin("o2", "o3"))
+    once = jobs.upsert_master(spark, stored, raw, batch_orders)
+    full = jobs.build_master(spark, after)
+    assert_same_rows(rows_of_spark(once, full.columns), rows_of_spark(full, full.columns), "upsert")
+    assert once.where(F.col("order_id") == "o2").count() == 2
 
 
 def test_upsert_is_idempotent(spark, small_dir):
