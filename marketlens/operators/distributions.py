@@ -147,13 +147,22 @@ def histograms(df: DataFrame, measures: list[str], bins: int = 40) -> DataFrame:
     )
 
 
+# Beyond this many bandwidths a Gaussian kernel term exp(-z^2 / 2) underflows
+# to exactly 0.0 in double precision (it does so from z of about 38.6).
+KERNEL_REACH = 40.0
+
+
 def density_curves(df: DataFrame, measures: list[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density of each measure on an evenly spaced grid.
 
     Bandwidth ``h = s * n^(-1/5)`` (``s`` the sample deviation).  Values are
-    counted per distinct value first; the grid (``points`` rows per measure,
-    a fixed size) is broadcast onto those counts and the kernel sums are a
-    grouped aggregation per (measure, point).
+    counted per distinct value first.  Each distinct value is then paired
+    only with the grid points within ``KERNEL_REACH`` bandwidths of it: every
+    term left out is exactly zero in double precision, so the sums are those
+    of the full kernel, while the pairs grow with the data times the few
+    points a bandwidth spans rather than times the whole grid.  Kernel sums
+    are a grouped aggregation per (measure, point); points reached by no
+    value have density 0.
     """
     stacked = _stacked(df, measures).where(F.col("value").isNotNull())
     stats = (
@@ -166,23 +175,34 @@ def density_curves(df: DataFrame, measures: list[str], points: int = 200) -> Dat
         )
         .where((F.col("_n") >= 2) & (F.col("_s") > 0))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+        .withColumn("_step", (F.col("_hi") - F.col("_lo")) / (points - 1))
+    )
+    stats = F.broadcast(stats)  # one row per measure
+
+    def x_of(point: Column) -> Column:
+        return F.col("_lo") + (point - 1) * (F.col("_hi") - F.col("_lo")) / (points - 1)
+
+    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+    reach = F.lit(KERNEL_REACH) * F.col("_h")
+    first = F.greatest(F.lit(1), F.ceil((F.col("value") - reach - F.col("_lo")) / F.col("_step")) + 1)
+    last = F.least(F.lit(points), F.floor((F.col("value") + reach - F.col("_lo")) / F.col("_step")) + 1)
+    near = counts.join(stats, "column_name").select(
+        "column_name", "value", "_c", "_h", "_lo", "_hi",
+        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"),
     )
+    z = (x_of(F.col("point")) - F.col("value")) / F.col("_h")
+    sums = near.groupBy("column_name", "point").agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"))
     grid = stats.select(
         "column_name", "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    ).withColumn("x", F.col("_lo") + (F.col("point") - 1) * (F.col("_hi") - F.col("_lo")) / (points - 1))
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    z = (F.col("x") - F.col("value")) / F.col("_h")
-    kernel = F.col("_c") * F.exp(-0.5 * z * z)
+    )
     norm = 1.0 / math.sqrt(2 * math.pi)
     return (
-        counts.join(F.broadcast(grid), "column_name")
-        .groupBy("column_name", "point", "x", "_n", "_h")
-        .agg(F.sum(kernel).alias("_k"))
+        grid.join(sums, ["column_name", "point"], "left")
         .select(
             "column_name",
             F.col("point").cast("int"),
-            "x",
-            (F.col("_k") * norm / (F.col("_n") * F.col("_h"))).alias("density"),
+            x_of(F.col("point")).alias("x"),
+            (F.coalesce(F.col("_k"), F.lit(0.0)) * norm / (F.col("_n") * F.col("_h"))).alias("density"),
         )
         .orderBy("column_name", "point")
     )

@@ -81,17 +81,45 @@ def test_grouped_box_stats_brute_force(spark, small_dir):
         assert r.outliers == int(((v < lo) | (v > hi)).sum())
 
 
-def test_density_curve_brute_force(spark, small_dir):
-    pdf = _pandas_master(spark, small_dir)
-    x = pdf["delivery_days"].dropna().astype(float).to_numpy()
+def _brute_density(x, points=200):
     n, s = len(x), x.std(ddof=1)
     h = s * n ** (-0.2)
-    grid = np.linspace(x.min(), x.max(), 200)
+    grid = np.linspace(x.min(), x.max(), points)
     want = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
-    rows = jobs.density_curves(spark, small_dir).where(F.col("column_name") == "delivery_days").orderBy("point").collect()
+    return grid, want
+
+
+@pytest.mark.parametrize(
+    "measure",
+    ["price", "freight_value", "payment_value", "payment_installments", "delivery_days", "product_weight_g",
+     "product_length_cm", "product_height_cm", "product_width_cm"],
+)
+def test_density_curve_brute_force(spark, small_dir, measure):
+    pdf = _pandas_master(spark, small_dir)
+    grid, want = _brute_density(pdf[measure].dropna().astype(float).to_numpy())
+    rows = jobs.density_curves(spark, small_dir).where(F.col("column_name") == measure).orderBy("point").collect()
+    assert [r.point for r in rows] == list(range(1, 201))
+    assert np.allclose([r.x for r in rows], grid)
+    assert np.allclose([r.density for r in rows], want, rtol=1e-9, atol=0)
+
+
+def test_density_curve_with_far_outlier_and_gaps(spark):
+    from marketlens.operators.distributions import density_curves
+
+    # Made-up values: a tight cluster with repeats and one value far away, so
+    # the bandwidth is small against the range and most grid points lie
+    # beyond every kernel's reach (density 0).
+    rng = np.random.default_rng(7)
+    values = [float(v) for v in np.round(rng.normal(0.0, 1.0, 10000), 2)] + [1e4, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    x = np.array([v for v in values if v is not None])
+    grid, want = _brute_density(x)
+    rows = density_curves(df, ["v"]).orderBy("point").collect()
     assert [r.point for r in rows] == list(range(1, 201))
     assert np.allclose([r.x for r in rows], grid)
-    assert np.allclose([r.density for r in rows], want, rtol=1e-9)
+    assert np.allclose([r.density for r in rows], want, rtol=1e-9, atol=0)
+    assert all(r.density >= 0 for r in rows)
+    assert sum(r.density == 0 for r in rows) > 150
 
 
 def test_means_with_intervals_brute_force(spark, small_dir):
