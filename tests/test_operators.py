@@ -92,3 +92,19 @@ def test_crosstab_zero_fills_and_bounds_columns(spark, monkeypatch):
     monkeypatch.setattr(profiling, "MAX_CROSSTAB_COLUMNS", 1)
     with pytest.raises(ValueError):
         profiling.crosstab(df, "r", "c", "t")
+
+
+def _is_broadcast_hint(df):
+    return "broadcast" in df._jdf.queryExecution().logical().toString()
+
+
+def test_broadcast_only_under_row_and_byte_bounds(spark):
+    from marketlens.operators.joins import broadcast_if_small, row_width
+
+    df = spark.createDataFrame([(i, f"k{i}") for i in range(10)], "id int, k string")
+    assert row_width(df) == 4 + 20
+    assert _is_broadcast_hint(broadcast_if_small(df))
+    assert _is_broadcast_hint(broadcast_if_small(df, max_rows=10))
+    assert not _is_broadcast_hint(broadcast_if_small(df, max_rows=9))
+    assert _is_broadcast_hint(broadcast_if_small(df, max_bytes=10 * 24))
+    assert not _is_broadcast_hint(broadcast_if_small(df, max_bytes=10 * 24 - 1))
