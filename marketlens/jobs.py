@@ -139,6 +139,8 @@ approval_delivery_correlation = on_master(exploration.approval_delivery_correlat
 late_shipping_sellers = on_master(exploration.late_shipping_sellers)
 late_rate_by_state = on_master(exploration.late_rate_by_state)
 shipping_corridors = on_master(exploration.shipping_corridors)
+freight_share_by_category = on_master(exploration.freight_share_by_category)
+category_monthly_revenue = on_master(exploration.category_monthly_revenue)
 delivery_days_by_score_and_lateness = on_master(exploration.delivery_days_by_score_and_lateness)
 
 # Profiles

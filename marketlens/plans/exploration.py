@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import paid
+from marketlens.functions.timestamps import year_month
+
 CATEGORY = "product_category_name_english"
 
 
@@ -254,3 +257,46 @@ def shipping_corridors(m: DataFrame) -> DataFrame:
         F.try_divide(F.sum("_late") * 100.0, F.sum("_rows")).alias("late_pct"),
     )
     return per.orderBy(F.col("rows").desc(), *[F.col(k).asc() for k in keys])
+
+
+def freight_share_by_category(m: DataFrame) -> DataFrame:
+    """Freight as a percentage of item price per category, with the sums behind it.
+
+    Over rows with a category and a price: rows, exact price and freight
+    sums (as doubles) and ``freight_pct`` = 100 * freight / price, highest
+    first, so the categories whose shipping costs most relative to their
+    price stand out.
+    """
+    per = (
+        m.where(F.col(CATEGORY).isNotNull() & F.col("price").isNotNull())
+        .groupBy(CATEGORY)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("price").cast("double").alias("price_sum"),
+            F.sum("freight_value").cast("double").alias("freight_sum"),
+        )
+    )
+    return per.withColumn(
+        "freight_pct", F.try_divide(F.col("freight_sum") * 100, F.col("price_sum"))
+    ).orderBy(F.col("freight_pct").desc_nulls_last(), F.col(CATEGORY).asc())
+
+
+def category_monthly_revenue(m: DataFrame) -> DataFrame:
+    """Paid revenue and distinct orders per purchase month and category, delivered rows.
+
+    Rows need a purchase time and a category; a missing payment counts as 0,
+    as in the revenue questions.  Distinct orders are counted from
+    (month, category, order) groups, so no set of orders is kept per group.
+    """
+    d = m.where(
+        (F.col("order_status") == "delivered")
+        & F.col("order_purchase_timestamp").isNotNull()
+        & F.col(CATEGORY).isNotNull()
+    )
+    keys = [year_month("order_purchase_timestamp").alias("purchase_month"), CATEGORY]
+    per_order = d.groupBy(*keys, "order_id").agg(F.sum(paid()).alias("_paid"))
+    return (
+        per_order.groupBy("purchase_month", CATEGORY)
+        .agg(F.sum("_paid").cast("double").alias("revenue"), F.count("order_id").alias("orders"))
+        .orderBy("purchase_month", F.col("revenue").desc(), F.col(CATEGORY).asc())
+    )

@@ -47,7 +47,8 @@ def test_master_on_odd_inputs(spark, odd_duck):
 
 @pytest.mark.parametrize("name", ["total_revenue", "high_spenders_by_state", "profit_segments", "top_decile_share",
                                   "describe_numeric", "value_counts", "kpi_drilldown", "duplicate_count",
-                                  "shipping_corridors", "cohort_retention"])
+                                  "shipping_corridors", "cohort_retention",
+                                  "freight_share_by_category", "category_monthly_revenue"])
 def test_questions_on_odd_inputs(spark, odd_duck, name):
     got = getattr(jobs, name)(spark, odd_dir())
     want = rows_of_duck(odd_duck, reference_sql.with_master(name), got.columns)
