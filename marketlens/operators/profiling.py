@@ -154,7 +154,9 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def value_shares(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-null value and their percentage of all such rows."""
     per = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
+    # The total is a scalar subquery, evaluated once and used as a constant,
+    # so the per-value rows stay spread over their partitions.
+    total = per.agg(F.sum("rows")).scalar()
     return per.select(column, "rows", (F.col("rows") * 100.0 / total).alias("pct")).orderBy(F.col("rows").desc())
 
 
