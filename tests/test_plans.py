@@ -42,3 +42,24 @@ def test_no_python_evaluation_in_plans(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_order_joins_share_one_partitioning(spark, small_dir):
+    # With automatic broadcasts off (as for large inputs), the order side is
+    # hash-partitioned on order_id once for the three order joins, and each
+    # of items, payments and reviews once.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = _plan(merge_inputs(read_inputs(spark, small_dir)))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, ", plan)) == 4
+    assert plan.count("SortMergeJoin [order_id") == 3
+    assert plan.count("BroadcastHashJoin") == 4
