@@ -289,3 +289,41 @@ def test_nothing_delivered(spark):
     assert jobs.total_revenue(spark, d).count() == 0
     assert one(jobs.repeat_rate(spark, d)).repeat_customer_pct is None
     assert one(jobs.top_decile_share(spark, d)).top_10_pct_revenue_share is None
+
+
+def test_cohort_retention_by_hand(spark):
+    # Made-up buyers: u1 buys in Dec 2021, twice in Jan 2022 and in Mar 2022;
+    # u2 buys in Jan 2022 only; u3's only order is canceled; o6 has a bad date.
+    def placed(order_id, customer_id, when, status="delivered"):
+        return order(order_id, customer_id=customer_id, order_status=status, order_purchase_timestamp=when)
+
+    d = write_inputs(
+        spark,
+        market_orders=[
+            placed("o1", "c1", "2021-12-05 10:00:00"),
+            placed("o2", "c2", "2022-01-03 10:00:00"),
+            placed("o3", "c3", "2022-01-20 10:00:00"),
+            placed("o4", "c4", "2022-03-01 00:00:00"),
+            placed("o5", "c5", "2022-01-15 10:00:00"),
+            placed("o6", "c6", "2022-13-01 10:00:00"),
+            placed("o7", "c7", "2022-01-15 10:00:00", status="canceled"),
+        ],
+        market_customers=[
+            customer("c1", customer_unique_id="u1"), customer("c2", customer_unique_id="u1"),
+            customer("c3", customer_unique_id="u1"), customer("c4", customer_unique_id="u1"),
+            customer("c5", customer_unique_id="u2"), customer("c6", customer_unique_id="u2"),
+            customer("c7", customer_unique_id="u3"),
+        ],
+        order_items=[item(f"o{i}") for i in range(1, 8)],
+        products=[product()],
+        sellers=[seller()],
+        payments=[payment(f"o{i}") for i in range(1, 8)],
+        reviews=[review(f"o{i}") for i in range(1, 8)],
+    )
+    got = [tuple(r) for r in jobs.cohort_retention(spark, d).collect()]
+    assert got == [
+        ("2021-12", 0, 1, 1, 100.0),
+        ("2021-12", 1, 1, 1, 100.0),
+        ("2021-12", 3, 1, 1, 100.0),
+        ("2022-01", 0, 1, 1, 100.0),
+    ]
