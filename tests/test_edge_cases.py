@@ -327,3 +327,33 @@ def test_cohort_retention_by_hand(spark):
         ("2021-12", 3, 1, 1, 100.0),
         ("2022-01", 0, 1, 1, 100.0),
     ]
+
+
+def test_shipping_corridors_by_hand(spark):
+    # Made-up orders: o1 (two items, one payment) SP->RJ on time; o2 SP->RJ
+    # late; o3 not delivered (no delivery time); o4 from a seller without a state.
+    d = write_inputs(
+        spark,
+        market_orders=[
+            order("o1", customer_id="c1"),
+            order("o2", customer_id="c1", order_delivered_customer_date="2022-01-25 10:00:00"),
+            order("o3", customer_id="c1", order_status="shipped", order_delivered_customer_date=None),
+            order("o4", customer_id="c1"),
+        ],
+        market_customers=[customer("c1", customer_state="RJ")],
+        order_items=[
+            item("o1", freight_value="2.00"), item("o1", order_item_id=2, freight_value="4.00"),
+            item("o2", freight_value="3.00"), item("o3"), item("o4", seller_id="s2"),
+        ],
+        products=[product()],
+        sellers=[seller("s1", seller_state="SP"), seller("s2", seller_state=None)],
+        payments=[payment(f"o{i}") for i in range(1, 5)],
+        reviews=[review(f"o{i}") for i in range(1, 5)],
+    )
+    got = [tuple(r) for r in jobs.shipping_corridors(spark, d).collect()]
+    assert len(got) == 1
+    seller_state, customer_state, orders, rows, avg_freight, avg_days, late_pct = got[0]
+    assert (seller_state, customer_state, orders, rows) == ("sp", "rj", 2, 3)
+    assert avg_freight == pytest.approx(3.0)
+    assert avg_days == pytest.approx((5 + 5 + 15) / 3)
+    assert late_pct == pytest.approx(100 / 3)
