@@ -25,7 +25,8 @@ BIN = 1000
 
 def token_count(text: Column) -> Column:
     """Words between spaces; 0 for null."""
-    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda x: x != "")).cast("long")
+    trimmed = F.btrim(text, F.lit(" \t\r\n\v\f"))
+    return F.when(trimmed != "", F.size(F.split(trimmed, r"\s+"))).otherwise(0).cast("long")
 
 
 def _weight(value: Column, weights: Mapping[str, float]) -> Column:
@@ -113,13 +114,15 @@ def mix(
     ends = leaves.join(last, "node", "left").select(F.struct("node", "full", "bins", F.coalesce("last", "bins").alias("last"), "left").alias(plan))
     ends = broadcast_if_small(stored(ends, "ends"))
 
-    known = docs.where(token_count(F.col(text)) > 0).join(ends, node == F.col(f"{plan}.node"))
-    at = bin_of(docs[id], F.col(f"{plan}.full"), F.col(f"{plan}.bins"))
-    reads = F.col(f"{plan}.full") + (at < F.col(f"{plan}.last")).cast("int")
-    whole = known.where(reads > 0).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(0), (reads - 1).cast("int"))).alias(epoch))
-    size = token_count(docs[text])
-    order = W.partitionBy(f"{plan}.node").orderBy(place(docs[id], F.col(f"{plan}.full")), docs[id])
-    part = known.where(at == F.col(f"{plan}.last"))
-    part = part.select(*(docs[c] for c in docs.columns), F.col(f"{plan}.full").cast("int").alias(epoch), (F.sum(size).over(order) - size / 2).alias(f"{plan}_upto"), F.col(f"{plan}.left").alias(f"{plan}_left"))
-    part = part.where(F.col(f"{plan}_upto") <= F.col(f"{plan}_left")).drop(f"{plan}_upto", f"{plan}_left")
-    return whole.union(part)
+    # Only ids and sizes are sorted; texts are read once, where they lie.
+    at = lambda key: bin_of(key, F.col(f"{plan}.full"), F.col(f"{plan}.bins"))
+    order = W.partitionBy(f"{plan}.node").orderBy(place(F.col("id"), F.col(f"{plan}.full")), "id")
+    sorted_part = sizes.join(ends, F.array(*names) == F.col(f"{plan}.node")).where(at(F.col("id")) == F.col(f"{plan}.last"))
+    sorted_part = sorted_part.withColumn("upto", F.sum("tokens").over(order) - F.col("tokens") / 2)
+    fits = sorted_part.where(F.col("upto") <= F.col(f"{plan}.left")).select(F.col("id").alias(f"{plan}_id")).distinct()
+    fits = broadcast_if_small(stored(fits, "last_documents"))
+
+    known = docs.where(docs[text].rlike(r"\S")).join(ends, node == F.col(f"{plan}.node")).join(fits, docs[id] == fits[f"{plan}_id"], "left")
+    again = (at(docs[id]) < F.col(f"{plan}.last")) | ((at(docs[id]) == F.col(f"{plan}.last")) & fits[f"{plan}_id"].isNotNull())
+    reads = (F.col(f"{plan}.full") + again.cast("int")).cast("int")
+    return known.where(reads > 0).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(0), reads - 1)).alias(epoch))
