@@ -13,14 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 
-# Most distinct column values a crosstab turns into pivot columns.
-MAX_CROSSTAB_COLUMNS = 1000
-
-
-def _lit_name(name: str) -> Column:
-    return F.lit(name)
-
-
 def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson correlation over rows where both are non-null.
 
@@ -161,35 +153,20 @@ def value_shares(df: DataFrame, column: str) -> DataFrame:
 
 
 def crosstab(df: DataFrame, row: str, col: str, name: str) -> DataFrame:
-    """Zero-filled counts for every observed row value and column value.
-
-    Uses ``pivot`` over the column's distinct values.  Those values become
-    output columns, so at most ``MAX_CROSSTAB_COLUMNS`` are accepted: the
-    check reads one more than the bound and fails on a column of
-    unbounded cardinality instead of pulling it to the driver (use
-    ``pair_counts`` for such columns).  Values are returned as text in long
-    form.
+    """Zero-filled counts for every observed row value and column value, as text in long form.
+
+    The result has one row per combination of the two columns' distinct
+    values, so only those are paired; the data rows are counted first.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(
-        as_text(F.col(row), types[row]).alias("r"), as_text(F.col(col), types[col]).alias("c")
+    counts = (
+        df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+        .groupBy(as_text(F.col(row), types[row]).alias("row_value"), as_text(F.col(col), types[col]).alias("col_value"))
+        .agg(F.count(F.lit(1)).alias("found"))
     )
-    found = pairs.select("c").distinct().limit(MAX_CROSSTAB_COLUMNS + 1).collect()
-    if len(found) > MAX_CROSSTAB_COLUMNS:
-        raise ValueError(
-            f"crosstab column {col!r} has more than {MAX_CROSSTAB_COLUMNS} distinct values; "
-            "use pair_counts for a long-form count of observed pairs"
-        )
-    values = sorted(r["c"] for r in found)
-    if not values:
-        return pairs.select(
-            F.lit(name).alias("table_name"), F.col("r").alias("row_value"), F.col("c").alias("col_value"),
-            F.lit(0).cast("bigint").alias("rows"),
-        ).limit(0)
-    wide = pairs.groupBy("r").pivot("c", values).count().fillna(0)
-    entries = [F.struct(F.lit(v).alias("col_value"), F.col(f"`{v}`").cast("bigint").alias("rows")) for v in values]
-    return wide.select(
-        F.lit(name).alias("table_name"), F.col("r").alias("row_value"), F.inline(F.array(*entries))
+    every = counts.select("row_value").distinct().crossJoin(counts.select("col_value").distinct())
+    return every.join(counts, ["row_value", "col_value"], "left").select(
+        F.lit(name).alias("table_name"), "row_value", "col_value", F.coalesce("found", F.lit(0)).cast("bigint").alias("rows")
     )
 
 

@@ -82,16 +82,22 @@ def test_median_of_one_to_four(spark):
     assert row["q0"] == 2.5 and row["n"] == 4
 
 
-def test_crosstab_zero_fills_and_bounds_columns(spark, monkeypatch):
+def test_crosstab_zero_fills(spark):
     from marketlens.operators import profiling
 
     rows = [("a", 1), ("a", 1), ("b", 2), (None, 1), ("c", None)]
     df = spark.createDataFrame(rows, "r string, c int")
     got = sorted(tuple(x) for x in profiling.crosstab(df, "r", "c", "t").select("row_value", "col_value", "rows").collect())
     assert got == [("a", "1", 2), ("a", "2", 0), ("b", "1", 0), ("b", "2", 1)]
-    monkeypatch.setattr(profiling, "MAX_CROSSTAB_COLUMNS", 1)
-    with pytest.raises(ValueError):
-        profiling.crosstab(df, "r", "c", "t")
+
+
+def test_crosstab_keeps_every_column_value(spark):
+    from marketlens.operators import profiling
+
+    values = ["r", "c", "a`b", "", *map(str, range(1200))]
+    df = spark.createDataFrame([("x", v) for v in values] + [("y", "r")], "r string, c string")
+    got = {(x.row_value, x.col_value): x.rows for x in profiling.crosstab(df, "r", "c", "t").collect()}
+    assert got == {("x", v): 1 for v in values} | {("y", v): int(v == "r") for v in values}
 
 
 def _is_broadcast_hint(df):
