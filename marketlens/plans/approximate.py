@@ -1,7 +1,7 @@
 """Approximate aggregates for very large masters.
 
 Sketches keep a fixed-size state per group, so their cost does not grow with
-the number of distinct values: HyperLogLog++ for distinct buyers and
+the number of distinct values: HyperLogLog for distinct buyers and
 Greenwald-Khanna summaries for payment quantiles.
 """
 
@@ -16,12 +16,16 @@ from marketlens.plans.common import delivered_rows
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 
-def approx_monthly_unique_buyers(m: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct persons per purchase month and customer state (relative error ``rsd``)."""
+def approx_monthly_unique_buyers(m: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct persons per purchase month and customer state.
+
+    Each sketch has 2 ** ``precision`` registers; it counts small groups exactly
+    and large ones with a relative error of about 0.8% at 14.
+    """
     d = delivered_rows(m).where(F.col("order_purchase_timestamp").isNotNull())
     return (
         d.groupBy(year_month("order_purchase_timestamp").alias("purchase_month"), "customer_state")
-        .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("bigint").alias("buyers"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", F.lit(precision))), F.lit(0)).cast("bigint").alias("buyers"))
         .orderBy("purchase_month", "customer_state")
     )
 

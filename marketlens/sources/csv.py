@@ -3,15 +3,19 @@
 Written text keeps its outer white space, quotes are doubled, and fields with
 commas, quotes, tabs or line breaks are quoted, so free-text review comments
 come back unchanged and in one row.  NULL is written as ``\\N`` so that it
-stays distinct from empty text, and no NULL ever becomes ``nan`` or ``NA``.
+stays distinct from empty text (text that starts with a backslash gets one
+more, which reading takes off again), and no NULL ever becomes ``nan`` or ``NA``.
 Reading uses ``multiLine`` (quoted line breaks), which reads each file in one
 task; export therefore writes many files for a large table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_TOKEN = "\\N"
 
@@ -20,8 +24,9 @@ _COMMON = {"header": "true", "escape": '"', "nullValue": NULL_TOKEN}
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headered CSV folder at ``path``, replacing what is there."""
+    marked = lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
     (
-        df.write.mode("overwrite")
+        _on_text(df, marked).write.mode("overwrite")
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -31,13 +36,19 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` back with a declared schema."""
-    return (
+    stored = (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return _on_text(stored, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+
+
+def _on_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to every text column."""
+    return df.select(*(change(df[f"`{f.name}`"]).alias(f.name) if isinstance(f.dataType, StringType) else df[f"`{f.name}`"] for f in df.schema))
 
 
 def round_trip(df: DataFrame, path: str) -> DataFrame:

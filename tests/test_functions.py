@@ -91,3 +91,30 @@ def test_top_values(spark):
     df = spark.createDataFrame([(v,) for v in ["x", "y", "y", "z", "z", None]], "v string")
     assert [tuple(r) for r in top_values(df, "v", 2).collect()] == [("y", 2), ("z", 2)]
     assert [r[0] for r in top_values(df, "v", by="value").collect()] == ["x", "y", "z"]
+
+
+def test_timestamp_text_with_a_line_break_is_invalid(spark):
+    from marketlens.functions.timestamps import parse_timestamp
+
+    rows = [("2022-03-01 10:15:00" + end,) for end in ("", "\n", "\r", "\r\n", "\u0085")]
+    got = spark.createDataFrame(rows, "t string").select(parse_timestamp("t").alias("p")).collect()
+    assert [r.p is not None for r in got] == [True, False, False, False, False]
+
+
+def test_sketch_counts_small_groups_exactly(spark):
+    from marketlens.plans.approximate import approx_monthly_unique_buyers
+
+    sizes = {f"s{i}": 5 + i % 15 for i in range(600)}
+    rows = [(s, f"{s}-{k}") for s, n in sizes.items() for k in range(n)]
+    df = spark.createDataFrame(rows, "customer_state string, customer_unique_id string").selectExpr(
+        "*", "'delivered' as order_status", "timestamp_ntz '2022-03-01 00:00:00' as order_purchase_timestamp"
+    )
+    assert {r.customer_state: r.buyers for r in approx_monthly_unique_buyers(df).collect()} == sizes
+
+
+def test_csv_keeps_text_that_looks_like_null(spark, tmp_path):
+    from marketlens.sources import csv
+
+    rows = [("\\N", 1), ("\\", 2), ("\\\\N", 3), (None, 4), ("", 5), ("NA", 6), ('a"\n,b', 7)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    assert sorted(map(tuple, csv.round_trip(df, str(tmp_path / "csv")).collect()), key=lambda r: r[1]) == rows
