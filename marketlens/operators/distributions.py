@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.joins import broadcast_if_small
+from marketlens.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts_by
 
 
 def _stacked(df: DataFrame, measures: list[str]) -> DataFrame:
@@ -43,28 +44,26 @@ def describe_numeric(df: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def _box(values: DataFrame, by: list[str], few_groups: bool = False) -> DataFrame:
+def _box(values: DataFrame, by: list[str]) -> DataFrame:
     """Quartiles, whisker ends and outlier count of ``value`` per group ``by``.
 
-    With ``few_groups`` (one group per measure, a bounded count) the fences are
-    broadcast so the values are never shuffled by a handful of keys.
+    Everything is read off the counts of distinct values, so that repeated
+    values are shuffled once however large their group is.
     """
-    q = exact_quantiles(values, "value", [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
+    counts = value_counts_by(values.select(*by, F.col("value").cast("double").alias("_v")), by, "_v")
+    q = quantiles_of_counts(counts, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lo": F.col("q1") - 1.5 * F.col("iqr"), "_hi": F.col("q3") + 1.5 * F.col("iqr")}
     )
-    v = F.col("value")
+    v = F.col("_v")
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    fences = q.select(*by, "_lo", "_hi")
-    fences = F.broadcast(fences) if few_groups else fences
     tails = (
-        values.where(v.isNotNull())
-        .join(fences, by)
+        counts.join(broadcast_if_small(q.select(*by, "_lo", "_hi")), by)
         .groupBy(*by)
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
             F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-            F.count_if(~inside).cast("bigint").alias("outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("_w"))).cast("bigint").alias("outliers"),
         )
     )
     return q.join(tails, by).drop("_lo", "_hi")
@@ -72,7 +71,7 @@ def _box(values: DataFrame, by: list[str], few_groups: bool = False) -> DataFram
 
 def box_stats(df: DataFrame, measures: list[str]) -> DataFrame:
     """Box-plot figures per measure: n, quartiles, IQR, whisker ends, outliers."""
-    return _box(_stacked(df, measures), ["column_name"], few_groups=True).select(
+    return _box(_stacked(df, measures), ["column_name"]).select(
         "column_name", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
     ).orderBy("column_name")
 

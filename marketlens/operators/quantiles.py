@@ -41,8 +41,14 @@ def exact_quantiles(
     """
     by = list(by or [])
     names = names or [f"q{i}" for i in range(len(fractions))]
-    v = F.col(value).cast("double")
-    counts = value_counts_by(df.select(*by, v.alias("_v")), by, "_v")
+    counts = value_counts_by(df.select(*by, F.col(value).cast("double").alias("_v")), by, "_v")
+    return quantiles_of_counts(counts, by, fractions, names, bands)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, by: list[str], fractions: list[float], names: list[str], bands: int | None = None
+) -> DataFrame:
+    """As :func:`exact_quantiles`, from values ``_v`` with counts ``_w``."""
     cum = running_total(counts, by, [F.col("_v")], "_w", "_cum", bands)
     start = F.col("_cum") - F.col("_w")  # first 0-based position holding this value
     aggs = [F.max("_total").alias("n")]

@@ -159,5 +159,5 @@ def test_schema_profile(spark, small_dir):
     types = dict(m.dtypes)
     for r in rows:
         assert r.data_type == types[r.column_name]
-        assert r.non_null == m.where(F.col(r.column_name).isNotNull()).count() or r.non_null <= r.rows
+        assert r.non_null == m.where(F.col(r.column_name).isNotNull()).count()
     assert pd.Series([r.position for r in rows]).tolist() == list(range(1, 51))
