@@ -19,6 +19,7 @@ from marketlens.plans import (
     customers,
     exploration,
     kpis,
+    master,
     profiles,
     revenue,
     maintenance,
@@ -26,10 +27,10 @@ from marketlens.plans import (
     service,
     store,
 )
-from marketlens.session import new_path, run_dir
+from marketlens.session import new_path
 from marketlens.sources import csv
 from marketlens.sources.catalog import preview, publish_table, read_table
-from marketlens.sources.inputs import feed_path, ingest_report
+from marketlens.sources.inputs import feed_path, ingest_report, read_raw, type_input
 from marketlens.streaming import feeds
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -181,9 +182,7 @@ def kpi_slice(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def geo_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean coordinates and sample count per geolocation (state, city)."""
-    from marketlens.plans.master import geo_centroids as centroids
-
-    return centroids(store.typed_inputs(spark, input_dir)["geolocation"])
+    return master.geo_centroids(type_input(read_raw(spark, input_dir, "geolocation"), "geolocation"))
 
 
 def dedupe_master_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -198,7 +197,9 @@ MASTER_DATABASE = "marketlens"
 
 
 def _database_location(spark: SparkSession, database: str) -> str:
-    return f"{run_dir(spark)}/warehouse/{database}.db"
+    """A folder in the session's warehouse, one for each run, that outlives the run's scratch folder."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/{spark.sparkContext.applicationId}/{database}.db"
 
 
 def ingest_raw_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -286,7 +287,10 @@ def business_question_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile the master and store every exploratory table."""
     return reports.exploration_report(
-        store.master(spark, input_dir), REPORT_DATABASE, _database_location(spark, REPORT_DATABASE)
+        store.master(spark, input_dir),
+        store.raw_merge(spark, input_dir),
+        REPORT_DATABASE,
+        _database_location(spark, REPORT_DATABASE),
     )
 
 

@@ -131,6 +131,13 @@ def business_question_report(published: DataFrame, database: str, location: str
     return store_answers(published, BUSINESS_QUESTIONS, database, location)
 
 
-def exploration_report(m: DataFrame, database: str, location: str | None = None) -> DataFrame:
-    """Every profile and exploratory table of the master, each stored as a table."""
-    return store_answers(m, EXPLORATION_TABLES, database, location)
+def exploration_report(m: DataFrame, merge: DataFrame, database: str, location: str | None = None) -> DataFrame:
+    """Every profile and exploratory table of the master, each stored as a table.
+
+    ``merge`` is the master before cleaning, for the tables of missing values.
+    """
+    missing: list[tuple[str, Analysis]] = [
+        ("null_patterns", lambda _: profiles.null_patterns(merge)),
+        ("master_null_counts", lambda cleaned: profiles.master_null_counts(merge, cleaned)),
+    ]
+    return store_answers(m, EXPLORATION_TABLES + missing, database, location)

@@ -22,7 +22,7 @@ def jdbc_replace(
 
     ``connections`` caps how many tasks write at once (one connection each).
     """
-    out = df.coalesce(connections) if connections else df
+    out = df.repartition(connections) if connections else df
     (
         out.write.mode("overwrite")
         .option("batchsize", str(batch_size))
