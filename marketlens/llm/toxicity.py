@@ -34,6 +34,8 @@ WORD = re.compile(r"[^\W\d_]+")
 TRAINING_ROWS = 6000
 #: An entry is in this share of the toxic documents at least, and this many times as often as in the others.
 SHARE, TIMES = 0.02, 20
+#: An entry is in so many toxic documents that chance explains it once in e ** SURPRISE entries.
+SURPRISE = 16
 PREFIXES = range(3, 9)
 #: Words that are added to a text's length, so that one match in a short text is no more than a match.
 PRIOR_WORDS = 50
@@ -118,7 +120,8 @@ def learn(labelled: DataFrame, docs: DataFrame) -> Lexicon:
     rows = stored(rows.repartition(F.xxhash64("text")).dropDuplicates(["text"]), "toxicity_training")
     sizes = dict(rows.groupBy("label").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    often = (F.col("toxic") >= max(2, SHARE * toxic)) & (F.col("toxic") / max(toxic, 1) >= TIMES * F.col("clean") / max(clean, 1))
+    enough = max(SHARE * toxic, SURPRISE / np.log(max(toxic + clean, 2) / max(toxic, 1)) if clean else 1)
+    often = (F.col("toxic") >= float(enough)) & (F.col("toxic") / max(toxic, 1) >= TIMES * F.col("clean") / max(clean, 1))
     weights = chosen({e: (t, c) for e, t, c in _counted(rows, _entries, "entries").where(often).collect()}, toxic, clean)
     harmless = (F.col("clean") >= 3) & (F.col("toxic") == 0)
     for phrase, *_ in _counted(rows, lambda words: _phrases(words, weights), "phrases").where(harmless).collect():
