@@ -69,10 +69,13 @@ def train(texts: pa.Array, labels: list[str], seed: int = 7) -> Model:
     pairs = [p for members in families for p in combinations(members, 2)]
     x = np.zeros((len(texts), (1 << BITS) + 1), np.float32)
     x[:, -1] = 1
-    found = features(texts)
-    for i in range(len(texts)):
-        own = np.concatenate([g.buckets[g.starts[i] : g.ends[i]] for g in found])
-        x[i, :-1] = np.bincount(own, minlength=1 << BITS) * (SCALE / max(len(own), 1))
+    row = 0
+    for part, _ in pieces(texts, texts):
+        found = features(part)
+        for i in range(len(part)):
+            own = np.concatenate([g.buckets[g.starts[i] : g.ends[i]] for g in found])
+            x[row, :-1] = np.bincount(own, minlength=1 << BITS) * (SCALE / max(len(own), 1))
+            row += 1
     y, rng = np.array([languages.index(v) for v in labels]), np.random.default_rng(seed)
     columns = [machine(x, np.where(np.isin(y, members), 1, -1), rng) if len(families) > 1 else np.zeros(x.shape[1]) for members in families]
     for a, b in pairs:

@@ -52,13 +52,14 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> np.ndarray:
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (1 << BITS, WIDTH)).astype(np.float32)
     output = np.zeros((WIDTH, 2), np.float32)
-    found = features(texts)
     bags = []
-    for i in range(len(texts)):
-        own = np.concatenate([g.buckets[g.starts[i] : g.ends[i]] for g in found])
-        if len(own):
-            buckets, counts = np.unique(own, return_counts=True)
-            bags.append((buckets, (counts / len(own)).astype(np.float32), int(labels[i])))
+    for of_part, part in pieces(pa.array(labels), texts):
+        found = features(part)
+        for i, label in enumerate(of_part.to_pylist()):
+            own = np.concatenate([g.buckets[g.starts[i] : g.ends[i]] for g in found])
+            if len(own):
+                buckets, counts = np.unique(own, return_counts=True)
+                bags.append((buckets, (counts / len(own)).astype(np.float32), int(label)))
     steps = EPOCHS * len(bags)
     for step in range(steps):
         if step % len(bags) == 0:
