@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
 from marketlens.llm.hashing import U64, mix, pieces, shingles, words
-from marketlens.llm.tables import stored
+from marketlens.llm.tables import only, stored
 from marketlens.operators.joins import broadcast_if_small
 
 #: 25 bands of 5 components: of the pairs at a similarity of 0.8, one in 20,000 shares no band.
@@ -72,21 +72,23 @@ def _signed(size: int):
             for part, texts in pieces(batch, batch.column(1)):
                 owner, items, counts = multisets(pc.utf8_lower(texts), size)
                 times = signatures(owner, items, counts, len(texts), BANDS * ROWS)
-                some = np.isfinite(times[:, 0])
+                total = np.bincount(owner, counts, len(texts)).astype(np.int64)
+                some = total > 0
                 bands = np.zeros((len(texts), BANDS), U64)
                 for i in range(ROWS):
                     bands = mix(bands + times.view(U64).reshape(len(texts), BANDS, ROWS)[:, :, i])
                 bands = mix(bands + np.arange(BANDS, dtype=U64))[some]
                 whole = [np.zeros(len(texts), U64) for _ in range(2)]
-                for i, total in enumerate(whole):
-                    np.add.at(total, owner, mix(items + U64(i)) * counts.astype(U64))
+                for i, sums in enumerate(whole):
+                    np.add.at(sums, owner, mix(items + U64(i)) * counts.astype(U64))
                 yield pa.record_batch(
                     [
                         part.column(0).filter(pa.array(some)),
+                        pa.array(total[some]),
                         *(pa.array(x[some].view(np.int64)) for x in whole),
                         pa.ListArray.from_arrays(np.arange(some.sum() + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64)),
                     ],
-                    ["id", "whole", "whole2", "bands"],
+                    ["id", "total", "whole", "whole2", "bands"],
                 )
 
     return run
@@ -111,19 +113,21 @@ def _overlaps(size: int, threshold: float):
     return run
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
+def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
     """(id, other, members): each member of a band's bucket with its least and its greatest id.
 
     That is two pairs a member, however large the bucket. Members whose
     similarity to both is too low meet again in other bands, where other
-    documents come first and last.
+    documents come first and last. Multisets whose sizes alone rule the
+    threshold out are not paired.
     """
-    banded = signed.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("members"))
-    buckets = stored(buckets.where("low < high"), "buckets")
+    banded = signed.select(F.struct("id", "total").alias("one"), F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("one").alias("low"), F.max("one").alias("high"), F.count("*").alias("members"))
+    buckets = stored(buckets.where("low.id < high.id"), "buckets")
     met = banded.join(broadcast_if_small(buckets), "band")
-    pairs = met.select("id", "members", F.explode(F.array("low", "high")).alias("other")).where("id != other")
-    pairs = pairs.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"), "members")
+    pairs = met.select("one", "members", F.explode(F.array("low", "high")).alias("two")).where("one.id != two.id")
+    alike = F.least("one.total", "two.total") >= F.greatest("one.total", "two.total") * threshold
+    pairs = pairs.where(alike).select(F.greatest("one.id", "two.id").alias("id"), F.least("one.id", "two.id").alias("other"), "members")
     return stored(pairs.groupBy("id", "other").agg(F.max("members").alias("members")), "candidates")
 
 
@@ -133,6 +137,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -
     A document with very many partners is copied once for each PARTNERS of
     them, so that they are compared in different tasks.
     """
+    texts = only(texts, pairs.select(F.explode(F.array("id", "other")).alias("id")))
     part = F.floor(F.col("members") / PARTNERS)
     others = pairs.groupBy("other").agg(F.max(part).alias("parts"))
     others = others.join(texts.toDF("other", "other_text"), "other")
@@ -157,12 +162,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, whole long, whole2 long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, total long, whole long, whole2 long, bands array<long>"), "signatures")
     same = stored(signed.groupBy("whole", "whole2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "copies")
     copies = signed.select("id", "whole", "whole2").join(broadcast_if_small(same.where("copies > 1")), ["whole", "whole2"])
     copies = copies.select("id", F.col("first").alias("other")).where("id != other").distinct()
     firsts = signed.join(same.select(F.col("first").alias("id"), "whole", "whole2"), ["id", "whole", "whole2"]).dropDuplicates(["id", "whole", "whole2"])
-    pairs = _candidates(firsts)
+    pairs = _candidates(firsts, threshold)
     near = _verified(pairs, docs, size, threshold)
     grouped = components(near.toDF("node", "other").union(copies.toDF("node", "other")))
     grouped = grouped.toDF("id", "class_id")

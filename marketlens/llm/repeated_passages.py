@@ -19,7 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import BASE, U64, mix, pieces, words
-from marketlens.llm.tables import stored
+from marketlens.llm.tables import only, stored
 from marketlens.operators.joins import broadcast_if_small
 
 #: Runs of words among which the least is kept; a power of 2.
@@ -152,7 +152,7 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     shared = anchors.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     anchors = anchors.join(broadcast_if_small(stored(shared, "shared_anchors")), "key")
     anchors = stored(anchors.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("anchors")), "document_anchors")
-    texts = docs.join(anchors, "id")
+    texts = only(docs, anchors).join(anchors, "id")
     suffixes = texts.mapInArrow(_suffixes(least), f"id {kind}, at int, after binary, before binary")
     ordered = stored(suffixes, "suffixes").repartitionByRange("after", "id", "at").sortWithinPartitions("after", "id", "at")
     schema = f"id {kind}, at int, until int, after binary, before binary"

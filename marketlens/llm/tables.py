@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import new_path
 
 
@@ -24,6 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is in ``ids``.
+
+    Where the ids can be broadcast, the other texts never leave the scan.
+    """
+    return docs.join(broadcast_if_small(stored(ids.select("id").distinct(), "ids")), "id", "left_semi")
+
+
 def training_rows(labelled: DataFrame, docs: DataFrame, most: int) -> DataFrame:
     """At most ``most`` labelled documents, chosen by a hash of their id.
 
