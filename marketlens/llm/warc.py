@@ -28,6 +28,8 @@ SMALLEST_REVISIT = 1000
 ARCHIVE_RECORDS = 5000
 CHUNK = 1 << 20
 OUT_BYTES = 8 << 20
+#: How hard gzip works, from 1 to 9.
+LEVEL = 6
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -114,7 +116,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in batch["content"]:
             out, size = [], 0
             for record, _ in split(memoryview(content.as_buffer())):
-                member = gzip.compress(record, mtime=0)
+                member = gzip.compress(record, LEVEL, mtime=0)
                 if member[-1]:  # the writer supplies the last byte, which is 0 below 16 MB and in an empty member
                     member += gzip.compress(b"", mtime=0)
                 out.append(member[:-1])
