@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import (
+    accounting,
     approximate,
     catalog,
     customers,
@@ -310,3 +311,11 @@ def kpi_slice_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 review_answer_lag = on_master(kpis.review_answer_lag)
+
+
+def order_payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each order's items cost against what was paid; orders that differ are stored as a table."""
+    inputs = [type_input(read_raw(spark, input_dir, name), name) for name in ("market_orders", "order_items", "payments")]
+    totals = accounting.order_payment_reconciliation(*inputs)
+    store.write_table(totals.where("difference != 0"), new_path(spark, "unbalanced-orders"))
+    return totals
