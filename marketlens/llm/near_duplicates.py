@@ -30,8 +30,6 @@ from marketlens.operators.joins import broadcast_if_small
 
 #: 25 bands of 5 components: of the pairs at a similarity of 0.8, one in 20,000 shares no band.
 BANDS, ROWS = 25, 5
-#: How many bands documents in crowded buckets must share to meet again, and how far apart these are.
-FINER = [(bands, step) for bands in (3, 5) for step in range(1, 7)]
 #: Partners of one document that are compared in one place.
 PARTNERS = 1000
 
@@ -80,7 +78,6 @@ def _signed(size: int):
                 for i in range(ROWS):
                     bands = mix(bands + times.view(U64).reshape(len(texts), BANDS, ROWS)[:, :, i])
                 bands = mix(bands + np.arange(BANDS, dtype=U64))[some]
-                sketch = (mix(times.view(U64)[some]) >> U64(56)).astype(np.uint8)
                 whole = [np.zeros(len(texts), U64) for _ in range(2)]
                 for i, sums in enumerate(whole):
                     np.add.at(sums, owner, mix(items + U64(i)) * counts.astype(U64))
@@ -90,9 +87,8 @@ def _signed(size: int):
                         pa.array(total[some]),
                         *(pa.array(x[some].view(np.int64)) for x in whole),
                         pa.ListArray.from_arrays(np.arange(some.sum() + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64)),
-                        pa.Array.from_buffers(pa.binary(BANDS * ROWS), len(sketch), [None, pa.py_buffer(sketch.tobytes())]).cast(pa.binary()),
                     ],
-                    ["id", "total", "whole", "whole2", "bands", "sketch"],
+                    ["id", "total", "whole", "whole2", "bands"],
                 )
 
     return run
@@ -117,50 +113,24 @@ def _overlaps(size: int, threshold: float):
     return run
 
 
-def _met(keyed: DataFrame, name: str) -> DataFrame:
-    """The rows (one, key) whose key others have too, with the ``low``, the ``high`` and the number of its ``members``."""
-    buckets = keyed.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high"), F.count("*").alias("members"))
-    return keyed.join(broadcast_if_small(stored(buckets.where("low.id < high.id"), name)), "key")
-
-
 def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
-    """(id, other, members): each member of a bucket with its least and its greatest id.
+    """(id, other, members): each member of a band's bucket with its least and its greatest id.
 
-    That is two pairs a member, however large the bucket, and all pairs of up
-    to three members. Documents in larger buckets, such as filled-in forms, go
-    into finer ones too: those of several bands at once, where only the most similar
-    ones still meet. Multisets whose sizes alone rule the
+    That is two pairs a member, however large the bucket. Members whose
+    similarity to both is too low meet again in other bands, where other
+    documents come first and last. Multisets whose sizes alone rule the
     threshold out are not paired.
     """
-    one = F.struct("id", "total").alias("one")
-    met = _met(signed.select(one, F.explode("bands").alias("key")), "buckets")
-    crowded = stored(met.where("members > 3").select("one.id").distinct(), "crowded")
-    finer = [F.transform("bands", lambda _, i: F.xxhash64(*(F.get("bands", (i + k * step) % BANDS) for k in range(n)))) for n, step in FINER]
-    finer = signed.join(broadcast_if_small(crowded), "id", "left_semi").select(one, F.explode(F.concat(*finer)).alias("key"))
-    met = met.union(_met(finer, "finer_buckets"))
+    banded = signed.select(F.struct("id", "total").alias("one"), F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("one").alias("low"), F.max("one").alias("high"), F.count("*").alias("members"))
+    buckets = stored(buckets.where("low.id < high.id"), "buckets")
+    met = banded.join(broadcast_if_small(buckets), "band")
     pairs = met.select("one", "members", F.explode(F.array("low", "high")).alias("two")).where("one.id != two.id")
     alike = F.least("one.total", "two.total") >= F.greatest("one.total", "two.total") * threshold
     pairs = pairs.where(alike).select(F.greatest("one.id", "two.id").alias("id"), F.least("one.id", "two.id").alias("other"), "members")
     return stored(pairs.groupBy("id", "other").agg(F.max("members").alias("members")), "candidates")
 
 
-def _likely(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose signatures, at a byte for each component, agree often enough to move their texts.
-
-    A pair at the threshold falls four standard deviations short once in 30,000 cases.
-    """
-    least = threshold - 4 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch", "other_sketch"))
-            yield batch.select(["id", "other", "members"]).filter(pa.array((one == two).mean(axis=1) >= least))
-
-    others = signed.select(F.col("id").alias("other"), F.col("sketch").alias("other_sketch"))
-    both = pairs.join(others, "other").join(signed.select("id", "sketch"), "id")
-    return stored(both.mapInArrow(run, pairs.schema).distinct(), "likely_pairs")
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """The pairs (id, other) that do overlap enough.
 
@@ -187,18 +157,19 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
 
     Texts without words (null, empty, punctuation only) are groups of their
     own; a text of fewer than ``size`` words has one shingle, all its words.
+    Among many documents that all share most of their words, such as filled-in
+    forms, links can be missed.
     Rows that repeat an id are one document, in the group of any of its texts;
     rows without an id are left out. Other columns are ignored.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, total long, whole long, whole2 long, bands array<long>, sketch binary"), "signatures")
+    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, total long, whole long, whole2 long, bands array<long>"), "signatures")
     same = stored(signed.groupBy("whole", "whole2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "copies")
     copies = signed.select("id", "whole", "whole2").join(broadcast_if_small(same.where("copies > 1")), ["whole", "whole2"])
     copies = copies.select("id", F.col("first").alias("other")).where("id != other").distinct()
     firsts = signed.join(same.select(F.col("first").alias("id"), "whole", "whole2"), ["id", "whole", "whole2"]).dropDuplicates(["id", "whole", "whole2"])
-    firsts = stored(firsts.select("id", "total", "bands", "sketch"), "distinct_signatures")
-    pairs = _likely(_candidates(firsts, threshold), firsts, threshold)
+    pairs = _candidates(firsts, threshold)
     near = _verified(pairs, docs, size, threshold)
     grouped = components(near.toDF("node", "other").union(copies.toDF("node", "other")))
     grouped = grouped.toDF("id", "class_id")

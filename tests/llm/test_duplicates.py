@@ -74,18 +74,6 @@ def test_near_duplicates_are_the_linked_groups(spark):
     assert got == groups(links, kinds)
 
 
-def test_near_duplicates_among_filled_in_forms(spark):
-    """All forms share most words, but only a form and its corrected copy are near duplicates."""
-    form, rows = sentence(1, 200), []
-    for i in range(300):
-        filled = form[: i % 140] + sentence(2000 + i, 60) + form[i % 140 + 60 :]
-        corrected = filled[:150] + ["corrected"] + filled[151:]
-        rows += [(i, " ".join(filled)), (1000 - i, " ".join(corrected))]
-    got = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
-    assert [i for i in range(300) if got[i] != got[1000 - i]] == []
-    assert len(set(got.values())) == 300
-
-
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
