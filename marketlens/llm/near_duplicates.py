@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.hashing import U64, mix, pieces, shingles, words
+from marketlens.llm.hashing import U64, content, mix, pieces, shingles, words
 from marketlens.llm.tables import only, stored
 from marketlens.operators.joins import broadcast_if_small
 
@@ -32,6 +32,8 @@ from marketlens.operators.joins import broadcast_if_small
 BANDS, ROWS = 25, 5
 #: Partners of one document that are compared in one place.
 PARTNERS = 1000
+#: In how many orders crowded documents are sorted, and with how many that follow each one is compared.
+ORDERS, WINDOW = 40, 64
 
 
 def multisets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,6 +68,17 @@ def signatures(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, texts:
     return times
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    """One binary value for each row of bytes."""
+    starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(starts), pa.py_buffer(rows.tobytes())])
+
+
+def _bytes(sketches: pa.Array) -> np.ndarray:
+    """The reverse of ``_binary`` for signatures of a byte for each component."""
+    return content(sketches)[0].reshape(-1, BANDS * ROWS)
+
+
 def _signed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,6 +91,7 @@ def _signed(size: int):
                 for i in range(ROWS):
                     bands = mix(bands + times.view(U64).reshape(len(texts), BANDS, ROWS)[:, :, i])
                 bands = mix(bands + np.arange(BANDS, dtype=U64))[some]
+                sketch = (mix(times.view(U64)[some]) >> U64(56)).astype(np.uint8)
                 whole = [np.zeros(len(texts), U64) for _ in range(2)]
                 for i, sums in enumerate(whole):
                     np.add.at(sums, owner, mix(items + U64(i)) * counts.astype(U64))
@@ -87,8 +101,9 @@ def _signed(size: int):
                         pa.array(total[some]),
                         *(pa.array(x[some].view(np.int64)) for x in whole),
                         pa.ListArray.from_arrays(np.arange(some.sum() + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64)),
+                        _binary(sketch),
                     ],
-                    ["id", "total", "whole", "whole2", "bands"],
+                    ["id", "total", "whole", "whole2", "bands", "sketch"],
                 )
 
     return run
@@ -113,17 +128,21 @@ def _overlaps(size: int, threshold: float):
     return run
 
 
-def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
+def _buckets(signed: DataFrame) -> DataFrame:
+    """(band, low, high, members) of every band that several documents have."""
+    banded = signed.select(F.struct("id", "total").alias("one"), F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("one").alias("low"), F.max("one").alias("high"), F.count("*").alias("members"))
+    return stored(buckets.where("low.id < high.id"), "buckets")
+
+
+def _candidates(signed: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
     """(id, other, members): each member of a band's bucket with its least and its greatest id.
 
-    That is two pairs a member, however large the bucket. Members whose
-    similarity to both is too low meet again in other bands, where other
-    documents come first and last. Multisets whose sizes alone rule the
-    threshold out are not paired.
+    That is two pairs a member, however large the bucket, and all pairs of up
+    to three members. Multisets whose sizes alone rule the threshold out are
+    not paired.
     """
     banded = signed.select(F.struct("id", "total").alias("one"), F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("one").alias("low"), F.max("one").alias("high"), F.count("*").alias("members"))
-    buckets = stored(buckets.where("low.id < high.id"), "buckets")
     met = banded.join(broadcast_if_small(buckets), "band")
     pairs = met.select("one", "members", F.explode(F.array("low", "high")).alias("two")).where("one.id != two.id")
     alike = F.least("one.total", "two.total") >= F.greatest("one.total", "two.total") * threshold
@@ -131,6 +150,74 @@ def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
     return stored(pairs.groupBy("id", "other").agg(F.max("members").alias("members")), "candidates")
 
 
+def _crowded(signed: DataFrame, buckets: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The signatures, with their ``group`` so far, of documents whose bucket holds more than three and several groups.
+
+    In all other buckets every pair has been compared or is linked already.
+    """
+    banded = signed.select("id", F.explode("bands").alias("band"))
+    banded = banded.join(broadcast_if_small(buckets.where("members > 3").select("band")), "band")
+    banded = banded.join(broadcast_if_small(grouped), "id", "left").select("id", "band", F.coalesce("group", "id").alias("group"))
+    banded = stored(banded, "large_buckets")
+    mixed = banded.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    found = banded.join(broadcast_if_small(stored(mixed, "mixed_buckets")), "band", "left_semi").select("id", "group").distinct()
+    return stored(signed.join(broadcast_if_small(stored(found, "crowded_ids")), "id").select("id", "group", "total", "sketch"), "crowded")
+
+
+def _reordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each signature ORDERS times, its components in another order each time."""
+    rng = np.random.default_rng(0)
+    orders = [rng.permutation(BANDS * ROWS) for _ in range(ORDERS)]
+    for batch in batches:
+        sketch = _bytes(batch.column("sketch"))
+        for i, order in enumerate(orders):
+            columns = [*batch.columns[:3], _binary(sketch[:, order]), pa.array(np.full(len(batch), i, np.int32))]
+            yield pa.record_batch(columns, ["id", "group", "total", "sketch", "place"])
+
+
+def _neighbours(threshold: float):
+    """Pairs of different groups, at most WINDOW rows apart, whose signatures agree often enough.
+
+    A pair at the threshold falls four standard deviations short once in 30,000 cases.
+    """
+    least = (threshold - 4 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5) * BANDS * ROWS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, old = None, 0
+        for batch in batches:
+            rows = pa.concat_batches([rows, batch]) if old else batch
+            sketch, total, place = _bytes(rows.column("sketch")), rows.column("total").to_numpy(), rows.column("place").to_numpy()
+            group = rows.column("group").dictionary_encode().indices.to_numpy()
+            for apart in range(1, min(WINDOW, len(rows) - 1) + 1):
+                two = np.arange(max(apart, old), len(rows))
+                one = two - apart
+                near = (group[one] != group[two]) & (place[one] == place[two])
+                near &= np.minimum(total[one], total[two]) >= threshold * np.maximum(total[one], total[two])
+                one, two = one[near], two[near]
+                near = np.count_nonzero(sketch[one] == sketch[two], axis=1) >= least
+                ids = rows.column("id")
+                yield pa.record_batch([ids.take(pa.array(one[near])), ids.take(pa.array(two[near]))], ["id", "other"])
+            rows = rows.slice(max(0, len(rows) - WINDOW))
+            old = len(rows)
+
+    return run
+
+
+def _crowded_candidates(crowded: DataFrame, threshold: float) -> DataFrame:
+    """(id, other, members): documents of different groups that are neighbours in some order of their signatures.
+
+    Sorted by its components, a signature stands beside those that share its
+    longest beginning. So the most similar ones meet, however many others share most of their words.
+    """
+    kinds = dict(crowded.dtypes)
+    order = ["place", "sketch", "id"]
+    rows = crowded.mapInArrow(_reordered, f"id {kinds['id']}, group {kinds['id']}, total long, sketch binary, place int")
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    pairs = rows.mapInArrow(_neighbours(threshold), f"id {kinds['id']}, other {kinds['id']}")
+    pairs = pairs.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
+    return stored(pairs.withColumn("members", F.lit(0)), "crowded_candidates")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """The pairs (id, other) that do overlap enough.
 
@@ -157,20 +244,23 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
 
     Texts without words (null, empty, punctuation only) are groups of their
     own; a text of fewer than ``size`` words has one shingle, all its words.
-    Among many documents that all share most of their words, such as filled-in
-    forms, links can be missed.
+    Documents in a bucket with many unlike ones, such as filled-in forms, are
+    also sorted by their signatures, in several orders, and compared with their neighbours.
     Rows that repeat an id are one document, in the group of any of its texts;
     rows without an id are left out. Other columns are ignored.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, total long, whole long, whole2 long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, total long, whole long, whole2 long, bands array<long>, sketch binary"), "signatures")
     same = stored(signed.groupBy("whole", "whole2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "copies")
     copies = signed.select("id", "whole", "whole2").join(broadcast_if_small(same.where("copies > 1")), ["whole", "whole2"])
     copies = copies.select("id", F.col("first").alias("other")).where("id != other").distinct()
     firsts = signed.join(same.select(F.col("first").alias("id"), "whole", "whole2"), ["id", "whole", "whole2"]).dropDuplicates(["id", "whole", "whole2"])
-    pairs = _candidates(firsts, threshold)
-    near = _verified(pairs, docs, size, threshold)
-    grouped = components(near.toDF("node", "other").union(copies.toDF("node", "other")))
-    grouped = grouped.toDF("id", "class_id")
+    firsts = stored(firsts.select("id", "total", "bands", "sketch"), "distinct_signatures")
+    buckets = _buckets(firsts)
+    near = _verified(_candidates(firsts, buckets, threshold), docs, size, threshold)
+    linked = components(near.toDF("node", "other"))
+    crowded = _crowded(firsts, buckets, linked.toDF("id", "group"))
+    near = _verified(_crowded_candidates(crowded, threshold), docs, size, threshold)
+    grouped = components(linked.toDF("node", "other").union(near).union(copies)).toDF("id", "class_id")
     return docs.select("id").distinct().join(grouped, "id", "left").select(F.col("id").alias(id), F.coalesce("class_id", "id").alias("class_id"))
