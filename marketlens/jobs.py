@@ -20,6 +20,7 @@ from marketlens.plans import (
     customers,
     exploration,
     kpis,
+    links,
     master,
     profiles,
     revenue,
@@ -28,6 +29,7 @@ from marketlens.plans import (
     service,
     store,
 )
+from marketlens.schemas import INPUT_NAMES
 from marketlens.session import new_path
 from marketlens.sources import csv
 from marketlens.sources.catalog import preview, publish_table, read_table
@@ -319,3 +321,10 @@ def order_payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFra
     totals = accounting.order_payment_reconciliation(*inputs)
     store.write_table(totals.where("difference != 0"), new_path(spark, "unbalanced-orders"))
     return totals
+
+
+def input_link_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many rows of each input have keys that lead nowhere; those rows are stored as a table."""
+    inputs = {name: read_raw(spark, input_dir, name) for name in INPUT_NAMES}
+    unmatched = store.write_table(links.unmatched_rows(inputs), new_path(spark, "unmatched-rows"))
+    return links.link_audit(inputs, unmatched)
