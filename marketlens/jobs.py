@@ -18,6 +18,7 @@ from marketlens.plans import (
     approximate,
     catalog,
     customers,
+    distance,
     exploration,
     kpis,
     links,
@@ -328,3 +329,9 @@ def input_link_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = {name: read_raw(spark, input_dir, name) for name in INPUT_NAMES}
     unmatched = store.write_table(links.unmatched_rows(inputs), new_path(spark, "unmatched-rows"))
     return links.link_audit(inputs, unmatched)
+
+
+def delivery_by_distance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivery time and lateness per 100 km between seller and buyer."""
+    names = ("market_orders", "market_customers", "order_items", "sellers", "geolocation")
+    return distance.delivery_by_distance(*(type_input(read_raw(spark, input_dir, name), name) for name in names))
