@@ -48,10 +48,6 @@ def master_from_merge(merged: DataFrame) -> DataFrame:
     return finish(merged, imputation_values(merged))
 
 
-def merge_for(typed_inputs: dict[str, DataFrame]) -> DataFrame:
-    return merge_inputs(typed_inputs)
-
-
 def merge_for_orders(raw_inputs: dict[str, DataFrame], orders: DataFrame) -> DataFrame:
     """The typed merge of ``orders`` (raw text rows) with their own buyer, item, payment and review rows."""
     part = inputs_for_orders(raw_inputs, orders)

@@ -88,10 +88,9 @@ def master_by_month(spark: SparkSession, input_dir: str, fmt: str = "parquet") -
 
     Readers that bound the purchase date then scan only the matching month
     folders; orders without a valid purchase time sit in the NULL partition.
-    Rows are range-partitioned on (month, order) before the write: the
-    sampled range bounds split a busy month over as many tasks as its size
-    needs, while each task still covers one or two months and so writes
-    few files.
+    Rows are rebalanced by month before the write: adaptive execution splits
+    a busy month over as many tasks as its size needs and puts small months
+    together, so the number of tasks and files follows the data.
     """
     key = _key(spark, input_dir, "master-by-month", fmt)
     if key not in _TABLES:
@@ -101,7 +100,7 @@ def master_by_month(spark: SparkSession, input_dir: str, fmt: str = "parquet") -
 
         m = master(spark, input_dir, fmt).withColumn("purchase_month", year_month("order_purchase_timestamp"))
         path = new_path(spark, f"master-by-month-{_slug(input_dir)}")
-        m.repartitionByRange("purchase_month", "order_id").write.mode("overwrite").partitionBy("purchase_month").parquet(path)
+        m.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(path)
         schema = m.schema
         _TABLES[key] = spark.read.schema(schema).parquet(path).select(*[F.col(c) for c in m.columns])
     return _TABLES[key]
