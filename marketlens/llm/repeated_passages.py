@@ -1,10 +1,10 @@
-"""Passages that several documents share, by sparse suffix arrays.
+"""Passages that several documents share, by the hashes of their runs of words.
 
-A suffix array lists all suffixes of a corpus in order, so that the longest
-match of a suffix is next to it. Here only suffixes at minimisers are kept:
-positions whose next words have the least hash nearby. Equal passages choose
-equal positions, and any passage long enough has one. Neighbours in the sorted
-order are compared, and each match is extended to both sides.
+A word is in a shared passage when some run of the least length around it is
+in another document too. Hashing every run of every document would take more
+room than the texts, so minimisers come first: positions whose next words have
+the least hash nearby. Equal runs choose equal positions, and every run has
+one. Only runs around positions that documents share are hashed and compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketlens.llm.hashing import BASE, U64, mix, pieces, words
+from marketlens.llm.hashing import BASE, U64, Words, mix, pieces, words
 from marketlens.llm.tables import only, stored
 from marketlens.operators.joins import broadcast_if_small
 
@@ -35,12 +35,17 @@ def _over_nearby(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def minimisers(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chosen positions in a row of texts, and the hash of the ``size`` words from each."""
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each position on."""
     runs = np.zeros(max(0, len(hashes) - size + 1), U64)
     for i in range(size):
         runs = runs * U64(BASE) + hashes[i : i + len(runs)]
-    runs = mix(runs) | U64(1)
+    return mix(runs)
+
+
+def minimisers(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Chosen positions in a row of texts, and the hash of the ``size`` words from each."""
+    runs = run_hashes(hashes, size) | U64(1)
     least = _over_nearby(runs, np.minimum)
     if not len(least):
         return np.zeros(0, np.int64), runs[:0]
@@ -57,82 +62,38 @@ def _anchors(size: int):
             for part, texts in pieces(batch, batch["text"]):
                 found = words(pc.utf8_lower(texts))
                 at, keys = minimisers(found.hashes, found.bounds, size)
-                owner = found.owners()[at]
-                _, first = np.unique(np.stack([owner.astype(U64), keys]), axis=1, return_index=True)  # a text's own repeats count once
-                at, keys, owner = at[first], keys[first], owner[first]
-                yield pa.record_batch([part["id"].take(pa.array(owner)), pa.array((at - found.bounds[owner]).astype(np.int32)), pa.array(keys.view(np.int64))], ["id", "at", "key"])
+                yield _rows(part["id"], found, at, keys)
 
     return run
 
 
-def _suffixes(reach: int):
-    """The ``reach`` words after and before each anchor, 4 bytes each; zeros past the text's ends."""
+def _windows(least: int):
+    """Every run of ``least`` words that starts at one of a text's anchors or less than NEARBY words before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, batch["text"]):
                 found = words(pc.utf8_lower(texts))
-                short = np.concatenate([np.zeros(reach, np.uint32), (found.hashes >> U64(32)).astype(np.uint32) | np.uint32(1), np.zeros(reach, np.uint32)])
-                owner, at = pc.list_parent_indices(part["anchors"]).to_numpy(), pc.list_flatten(part["anchors"]).to_numpy()
-                for i in range(0, len(at), 20_000):
-                    own, here = owner[i : i + 20_000], at[i : i + 20_000]
-                    low, high = found.bounds[own][:, None], found.bounds[own + 1][:, None]
-                    places = low + here[:, None] + np.arange(-reach, reach)
-                    around = np.where((places >= low) & (places < high), short[np.clip(places + reach, 0, len(short) - 1)], 0).astype(">u4")
-                    sides = [np.ascontiguousarray(x).view(f"V{4 * reach}").reshape(-1) for x in (around[:, reach:], around[:, :reach][:, ::-1])]
-                    sides = [pa.Array.from_buffers(pa.binary(4 * reach), len(x), [None, pa.py_buffer(x.tobytes())]).cast(pa.binary()) for x in sides]
-                    yield pa.record_batch([part["id"].take(pa.array(own)), pa.array(here), *sides], ["id", "at", "after", "before"])
-
-    return run
-
-
-def _common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many words two rows of words share from their start."""
-    same = (one == other) & (one != 0)
-    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
-
-
-def _matches(least: int, reach: int):
-    """Spans that a suffix shares with the next ones from other documents on either side.
-
-    The first and last suffixes of a partition come out once more with their
-    words, so that they can be compared with those of the next partition.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, first = None, True
-        for batch in batches:
-            if not len(batch):
-                continue
-            if first:
-                yield _edge(batch.slice(0, 1))
-            rows = pa.Table.from_batches([before, batch] if before is not None else [batch]).combine_chunks()
-            first, ids = False, rows["id"].combine_chunks()
-            after, left = (np.frombuffer(b"".join(rows[c].to_pylist()), ">u4").reshape(-1, reach) for c in ("after", "before"))
-            change = np.r_[0, np.flatnonzero(pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)) + 1]
-            run_of = np.searchsorted(change, np.arange(len(ids)), "right") - 1
-            at = rows["at"].to_numpy()
-            for other in (change[run_of] - 1, np.r_[change, len(ids)][run_of + 1]):
-                here = np.flatnonzero((other >= 0) & (other < len(ids)))
-                other = other[here]
-                right, back = _common(after[here], after[other]), _common(left[here], left[other])
-                long = right + back >= least
-                here, right, back = here[long], right[long], back[long]
-                yield _spans(ids.take(pa.array(here)), at[here] - back, at[here] + right)
-            before = rows.slice(max(0, min(change[-1] - 1, len(rows) - 1))).combine_chunks().to_batches()[0]
-        if before is not None:
-            yield _edge(before.slice(len(before) - 1))
+                owner, anchor = pc.list_parent_indices(part["anchors"]).to_numpy(), pc.list_flatten(part["anchors"]).to_numpy()
+                last = np.maximum(found.bounds[owner + 1] - least + 1, found.bounds[owner])  # later runs would leave the text
+                steps = np.zeros(len(found.hashes) + 1, np.int64)
+                np.add.at(steps, np.minimum(found.bounds[owner] + np.maximum(anchor - NEARBY + 1, 0), last), 1)
+                np.add.at(steps, np.minimum(found.bounds[owner] + anchor + 1, last), -1)
+                at = np.flatnonzero(np.cumsum(steps))
+                yield _rows(part["id"], found, at, run_hashes(found.hashes, least)[at])
 
     return run
 
 
-def _spans(ids: pa.Array, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    none = pa.nulls(len(ids), pa.binary())
-    return pa.record_batch([ids, pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), none, none], ["id", "at", "until", "after", "before"])
+def _rows(ids: pa.Array, found: Words, at: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    owner = np.searchsorted(found.bounds, at, "right") - 1
+    return pa.record_batch([ids.take(pa.array(owner)), pa.array((at - found.bounds[owner]).astype(np.int32)), pa.array(keys.view(np.int64))], ["id", "at", "key"])
 
 
-def _edge(row: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch([row["id"], row["at"], pa.nulls(len(row), pa.int32()), row["after"], row["before"]], ["id", "at", "until", "after", "before"])
+def _shared(rows: DataFrame, name: str) -> DataFrame:
+    """The rows (id, at, key) whose key another id has too."""
+    keys = rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    return rows.join(broadcast_if_small(stored(keys, name)), "key")
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 50) -> DataFrame:
@@ -148,19 +109,13 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     size = least - NEARBY + 1
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     kind = docs.schema["id"].dataType.simpleString()
-    anchors = stored(docs.mapInArrow(_anchors(size), f"id {kind}, at int, key long"), "anchors")
-    shared = anchors.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    anchors = anchors.join(broadcast_if_small(stored(shared, "shared_anchors")), "key")
-    anchors = stored(anchors.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("anchors")), "document_anchors")
+    schema = f"id {kind}, at int, key long"
+    anchors = _shared(stored(docs.mapInArrow(_anchors(size), schema), "anchors"), "shared_anchors")
+    anchors = stored(anchors.groupBy("id").agg(F.collect_set("at").alias("anchors")), "document_anchors")
     texts = only(docs, anchors).join(anchors, "id")
-    suffixes = texts.mapInArrow(_suffixes(least), f"id {kind}, at int, after binary, before binary")
-    ordered = stored(suffixes, "suffixes").repartitionByRange("after", "id", "at").sortWithinPartitions("after", "id", "at")
-    schema = f"id {kind}, at int, until int, after binary, before binary"
-    found = stored(ordered.mapInArrow(_matches(least, least), schema), "matches")
-    edges = found.where("until is null").select("id", "at", "after", "before").coalesce(1).sortWithinPartitions("after", "id", "at")
-    found = found.union(edges.mapInArrow(_matches(least, least), schema)).where("until is not null")
+    found = _shared(stored(texts.mapInArrow(_windows(least), schema), "windows"), "shared_windows")
+    found = found.select("id", "at", (F.col("at") + least).alias("until"))
     own = W.partitionBy("id").orderBy("at", "until")
-    found = found.select("id", "at", "until").distinct()
     found = found.withColumn("new", F.coalesce(F.col("at") > F.max("until").over(own.rowsBetween(W.unboundedPreceding, -1)), F.lit(True)))
     found = found.withColumn("passage", F.sum(F.col("new").cast("int")).over(own))
     return found.groupBy("id", "passage").agg(F.min("at").alias("start"), F.max("until").alias("end")).select(F.col("id").alias(id), "start", "end")

@@ -112,3 +112,18 @@ def test_repeated_passages_cover_shared_words(spark):
         got.setdefault(r.doc_id, []).append((r.start, r.end))
     want = {i: [(30 + i, 30 + i + len(shared[i % 6]))] for i in range(60) if len(shared[i % 6]) >= 50}
     assert got == want
+
+
+def passages(spark, rows):
+    got: dict = {}
+    for r in repeated_passages(documents(spark, rows)).collect():
+        got.setdefault(r.doc_id, []).append((r.start, r.end))
+    return {i: sorted(spans) for i, spans in got.items()}
+
+
+def test_repeated_passages_at_every_place_in_a_document(spark):
+    shared = sentence(1, 60)
+    often = [w for i in range(5) for w in [*sentence(10 + i, 40), *shared]]
+    rows = [(1, " ".join(often)), (2, " ".join(shared + sentence(2, 30))), (3, "word " * 3000), (4, "word " * 70)]
+    want = {1: [(i * 100 + 40, i * 100 + 100) for i in range(5)], 2: [(0, 60)], 3: [(0, 3000)], 4: [(0, 70)]}
+    assert passages(spark, rows) == want
