@@ -127,3 +127,14 @@ def test_repeated_passages_at_every_place_in_a_document(spark):
     rows = [(1, " ".join(often)), (2, " ".join(shared + sentence(2, 30))), (3, "word " * 3000), (4, "word " * 70)]
     want = {1: [(i * 100 + 40, i * 100 + 100) for i in range(5)], 2: [(0, 60)], 3: [(0, 3000)], 4: [(0, 70)]}
     assert passages(spark, rows) == want
+
+
+def test_repeated_passages_whose_end_is_in_other_documents_too(spark):
+    """The first ten words of a passage are shared with one document, the others with three."""
+    rows, want = [], {}
+    for i in range(0, 200, 10):
+        shared, more = sentence(1000 + i, 60), sentence(2000 + i, 60)
+        texts = [shared[10:] + more, sentence(3000 + i, 20) + shared + more, shared[10:] + more, sentence(4000 + i, 20) + shared]
+        rows += [(i + k, " ".join(t)) for k, t in enumerate(texts)]
+        want |= {i: [(0, 110)], i + 1: [(20, 140)], i + 2: [(0, 110)], i + 3: [(20, 80)]}
+    assert passages(spark, rows) == want
