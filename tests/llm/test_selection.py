@@ -30,6 +30,22 @@ def test_reworded_questions_are_found(spark):
     assert contaminated(documents(spark, []), items).collect() == []
 
 
+def test_questions_with_a_word_more_or_less_are_found(spark):
+    long = text(8, 59)
+    words = long.split()
+    items = spark.createDataFrame([(1, long), (2, QUESTION + " and " + text(9, 30))], "item_id int, text string")
+    reworded = items.collect()[1].text.replace("40", "55.5").replace("Anna Maria", "Bob")
+    rows = [
+        (1, " ".join([text(1), *words[:30], "inserted", *words[30:], text(2)])),
+        (2, " ".join([text(3), *words[:30], *words[31:], text(4)])),
+        (3, f"{text(5)}. {reworded.replace(' it has', ' it surely has')}. {text(6)}"),
+        (4, f"{text(5)}. {reworded.replace(' it has', ' it surely has').replace('55.5', '66', 1)}. {text(6)}"),  # 40 stands for two values
+        (5, " ".join([text(1), *words[:30], text(2)])),
+    ]
+    found = contaminated(documents(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 2)]
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", "z", 1000)], "top string, leaf string, tokens long")
     weights = {"top": {"a": 0.6, "b": 0.4}, "leaf": {"x": 1.0, "y": 1.0, "z": 3.0}}
