@@ -46,6 +46,13 @@ def test_questions_with_a_word_more_or_less_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_questions_in_other_case_are_found(spark):
+    items = spark.createDataFrame([(1, QUESTION)], "item_id int, text string")
+    rows = [(1, f"{text(1)} {QUESTION.lower()} {text(2)}"), (2, f"{text(1)} {QUESTION.upper()} {text(2)}"), (3, f"{text(1)} {QUESTION} {text(2)} {QUESTION.lower()}")]
+    found = contaminated(documents(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.start) for r in found) == [(1, 80), (2, 80), (3, 80), (3, 80 + 80 + len(QUESTION.split()))]
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", "z", 1000)], "top string, leaf string, tokens long")
     weights = {"top": {"a": 0.6, "b": 0.4}, "leaf": {"x": 1.0, "y": 1.0, "z": 3.0}}
