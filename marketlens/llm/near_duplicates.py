@@ -32,8 +32,12 @@ from marketlens.operators.joins import broadcast_if_small
 BANDS, ROWS = 25, 5
 #: Partners of one document that are compared in one place.
 PARTNERS = 1000
-#: In how many orders crowded documents are sorted, and with how many that follow each one is compared.
-ORDERS, WINDOW = 40, 64
+#: Counters of how common shingles are; a power of 2.
+COUNTERS = 1 << 22
+#: Of the documents with one shingle, how many of either side are compared in one place.
+BLOCK = 1000
+#: Bits of a parity; a power of 2.
+BITS = 1024
 
 
 def multisets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,11 +78,6 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(starts), pa.py_buffer(rows.tobytes())])
 
 
-def _bytes(sketches: pa.Array) -> np.ndarray:
-    """The reverse of ``_binary`` for signatures of a byte for each component."""
-    return content(sketches)[0].reshape(-1, BANDS * ROWS)
-
-
 def _signed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +90,6 @@ def _signed(size: int):
                 for i in range(ROWS):
                     bands = mix(bands + times.view(U64).reshape(len(texts), BANDS, ROWS)[:, :, i])
                 bands = mix(bands + np.arange(BANDS, dtype=U64))[some]
-                sketch = (mix(times.view(U64)[some]) >> U64(56)).astype(np.uint8)
                 whole = [np.zeros(len(texts), U64) for _ in range(2)]
                 for i, sums in enumerate(whole):
                     np.add.at(sums, owner, mix(items + U64(i)) * counts.astype(U64))
@@ -101,9 +99,8 @@ def _signed(size: int):
                         pa.array(total[some]),
                         *(pa.array(x[some].view(np.int64)) for x in whole),
                         pa.ListArray.from_arrays(np.arange(some.sum() + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64)),
-                        _binary(sketch),
                     ],
-                    ["id", "total", "whole", "whole2", "bands", "sketch"],
+                    ["id", "total", "whole", "whole2", "bands"],
                 )
 
     return run
@@ -151,7 +148,7 @@ def _candidates(signed: DataFrame, buckets: DataFrame, threshold: float) -> Data
 
 
 def _crowded(signed: DataFrame, buckets: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The signatures, with their ``group`` so far, of documents whose bucket holds more than three and several groups.
+    """(id, group): the group so far of documents whose bucket holds more than three and several groups.
 
     In all other buckets every pair has been compared or is linked already.
     """
@@ -160,60 +157,148 @@ def _crowded(signed: DataFrame, buckets: DataFrame, grouped: DataFrame) -> DataF
     banded = banded.join(broadcast_if_small(grouped), "id", "left").select("id", "band", F.coalesce("group", "id").alias("group"))
     banded = stored(banded, "large_buckets")
     mixed = banded.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    found = banded.join(broadcast_if_small(stored(mixed, "mixed_buckets")), "band", "left_semi").select("id", "group").distinct()
-    return stored(signed.join(broadcast_if_small(stored(found, "crowded_ids")), "id").select("id", "group", "total", "sketch"), "crowded")
+    return stored(banded.join(broadcast_if_small(stored(mixed, "mixed_buckets")), "band", "left_semi").select("id", "group").distinct(), "crowded")
+
+
+def _counted(size: int):
+    """In how many texts the shingles of each counter are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, texts in pieces(batch, batch["text"]):
+                np.add.at(number, _counter(multisets(pc.utf8_lower(texts), size)[1]), 1)
+        some = np.flatnonzero(number)
+        yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(number[some])], ["counter", "number"])
+
+    return run
+
+
+def _counter(items: np.ndarray) -> np.ndarray:
+    return (items & U64(COUNTERS - 1)).astype(np.int64)
+
 
+def parities(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    """One row of BITS bits for each text: whether an odd number of its shingles fall on the bit.
 
-def _reordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each signature ORDERS times, its components in another order each time."""
-    rng = np.random.default_rng(0)
-    orders = [rng.permutation(BANDS * ROWS) for _ in range(ORDERS)]
-    for batch in batches:
-        sketch = _bytes(batch.column("sketch"))
-        for i, order in enumerate(orders):
-            columns = [*batch.columns[:3], _binary(sketch[:, order]), pa.array(np.full(len(batch), i, np.int32))]
-            yield pa.record_batch(columns, ["id", "group", "total", "sketch", "place"])
+    Two rows differ in no more bits than the multisets have shingles that are not shared.
+    """
+    bits = np.zeros((texts, BITS // 8), np.uint8)
+    each = np.repeat(np.arange(len(items)), counts)
+    repeat = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = (mix(items[each] + mix(repeat.astype(U64))) & U64(BITS - 1)).astype(np.int64)
+    np.bitwise_xor.at(bits.reshape(-1), owner[each] * (BITS // 8) + place // 8, (1 << place % 8).astype(np.uint8))
+    return bits
+
+
+def _rarest(size: int, threshold: float, number: np.ndarray):
+    """The rarest shingles of each text, of which near duplicates share one.
+
+    With the shingles of all texts in one order, near duplicates have their
+    first shared one so early that ``rest``, the shingles from there on, can
+    still reach the threshold. In the smaller text it is a ``lead``, earlier still.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in pieces(batch, batch["text"]):
+                owner, items, counts = multisets(pc.utf8_lower(texts), size)
+                parity = _binary(parities(owner, items, counts, len(texts)))
+                common = number[_counter(items)]
+                order = np.lexsort((items, common, owner))
+                items, counts, common = items[order], counts[order], common[order]
+                total = np.bincount(owner, counts, len(texts)).astype(np.int64)
+                rest = np.cumsum(total)[owner] - np.cumsum(counts) + counts
+                some = np.flatnonzero((rest >= threshold * total[owner] - 1e-6) & (common > 1))
+                own, rest = owner[some], rest[some]
+                lead = rest >= 2 * threshold / (1 + threshold) * total[own] - 1e-6
+                at = pa.array(own)
+                columns = [part["id"].take(at), part["group"].take(at), pa.array(total[own]), parity.take(at), pa.array(items[some].view(np.int64)), pa.array(rest), pa.array(lead)]
+                yield pa.record_batch(columns, ["id", "group", "total", "parity", "key", "rest", "lead"])
+
+    return run
 
 
-def _neighbours(threshold: float):
-    """Pairs of different groups, at most WINDOW rows apart, whose signatures agree often enough.
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Rows with a ``cell`` and a side: leads meet all others of their key that are in another group.
 
-    A pair at the threshold falls four standard deviations short once in 30,000 cases.
+    The largest group of a key is never dealt against itself. Each side is cut
+    into blocks, and each two blocks meet in a cell of their own.
     """
-    least = (threshold - 4 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5) * BANDS * ROWS
+    groups = rows.groupBy("key", "group").agg(F.count("*").alias("rows"), F.count_if("lead").alias("leads"))
+    keys = groups.groupBy("key").agg(F.sum("rows").alias("rows"), F.sum("leads").alias("leads"), F.max(F.struct("rows", "leads", "group")).alias("most"))
+    keys = stored(keys.where("leads > 0 and rows > most.rows"), "rare_keys")
+    met = rows.join(broadcast_if_small(keys.withColumnsRenamed({"rows": "all_rows", "leads": "all_leads"})), "key")
+    inner = F.col("group") == F.col("most.group")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sides = []
+    for kind, leads, others, is_lead, is_other in (
+        (0, F.col("all_leads") - F.col("most.leads"), F.col("all_rows"), F.col("lead") & ~inner, F.lit(True)),
+        (1, F.col("most.leads"), F.col("all_rows") - F.col("most.rows"), F.col("lead") & inner, ~inner),
+    ):
+        for side, own, other, here in ((0, leads, others, is_lead), (1, others, leads, is_other)):
+            side = F.struct(F.lit(kind).alias("kind"), F.lit(side).alias("side"), blocks(own).alias("own"), blocks(other).alias("other"))
+            sides.append(F.when(here & (other > 0), side))
+    met = met.withColumn("to", F.explode(F.array_compact(F.array(*sides)))).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("to.other") - 1)))
+    block = F.pmod(F.xxhash64("id"), F.col("to.own")).cast("int")
+    first = F.col("to.side") == 0
+    cell = F.xxhash64("key", "to.kind", F.when(first, block).otherwise(F.col("copy")), F.when(first, F.col("copy")).otherwise(block))
+    return met.select(cell.alias("cell"), "to.side", "id", "group", "total", "rest", "parity")
+
+
+def _meeting(threshold: float):
+    """Pairs of the two sides of each cell that no bound rules out."""
+
+    def pairs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cell, side, total, rest = (rows[c].to_numpy() for c in ("cell", "side", "total", "rest"))
+        group, parity = rows["group"].dictionary_encode().indices.to_numpy(), content(rows["parity"])[0].reshape(-1, BITS // 8).view(U64)
+        others = np.flatnonzero(side == 1)
+        leads = np.flatnonzero(side == 0)
+        low, high = (np.searchsorted(cell[others], cell[leads], where) for where in ("left", "right"))
+        ends = np.cumsum(high - low)
+        start = 0
+        while start < len(leads):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 1_000_000, "right")))
+            number = (high - low)[start:stop]
+            one = np.repeat(leads[start:stop], number)
+            two = others[np.arange(len(one)) - np.repeat(np.cumsum(number) - number, number) + np.repeat(low[start:stop], number)]
+            both = total[one] + total[two]
+            least = threshold / (1 + threshold) * both - 1e-6
+            near = (group[one] != group[two]) & (np.minimum(rest[one], rest[two]) >= least)
+            one, two, most = one[near], two[near], (both - 2 * least)[near]
+            near = np.bitwise_count(parity[one] ^ parity[two]).sum(axis=1, dtype=np.int64) <= most
+            yield pa.record_batch([rows["id"].take(pa.array(one[near])), rows["id"].take(pa.array(two[near]))], ["id", "other"])
+            start = stop
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, old = None, 0
+        rows = None
         for batch in batches:
-            rows = pa.concat_batches([rows, batch]) if old else batch
-            sketch, total, place = _bytes(rows.column("sketch")), rows.column("total").to_numpy(), rows.column("place").to_numpy()
-            group = rows.column("group").dictionary_encode().indices.to_numpy()
-            for apart in range(1, min(WINDOW, len(rows) - 1) + 1):
-                two = np.arange(max(apart, old), len(rows))
-                one = two - apart
-                near = (group[one] != group[two]) & (place[one] == place[two])
-                near &= np.minimum(total[one], total[two]) >= threshold * np.maximum(total[one], total[two])
-                one, two = one[near], two[near]
-                near = np.count_nonzero(sketch[one] == sketch[two], axis=1) >= least
-                ids = rows.column("id")
-                yield pa.record_batch([ids.take(pa.array(one[near])), ids.take(pa.array(two[near]))], ["id", "other"])
-            rows = rows.slice(max(0, len(rows) - WINDOW))
-            old = len(rows)
+            rows = pa.concat_batches([rows, batch]) if rows is not None else batch
+            if len(rows):
+                cell = rows["cell"].to_numpy()
+                whole = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on in the next batch
+                yield from pairs(rows.slice(0, whole))
+                rows = rows.slice(whole)
+        if rows is not None:
+            yield from pairs(rows)
 
     return run
 
 
-def _crowded_candidates(crowded: DataFrame, threshold: float) -> DataFrame:
-    """(id, other, members): documents of different groups that are neighbours in some order of their signatures.
+def _crowded_candidates(crowded: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """(id, other, members): all pairs of crowded documents of different groups that may overlap enough.
 
-    Sorted by its components, a signature stands beside those that share its
-    longest beginning. So the most similar ones meet, however many others share most of their words.
+    Near duplicates share one of their rarest shingles. So what most documents
+    have in common, such as the text of a form, brings no pairs together.
     """
-    kinds = dict(crowded.dtypes)
-    order = ["place", "sketch", "id"]
-    rows = crowded.mapInArrow(_reordered, f"id {kinds['id']}, group {kinds['id']}, total long, sketch binary, place int")
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    pairs = rows.mapInArrow(_neighbours(threshold), f"id {kinds['id']}, other {kinds['id']}")
+    kind = dict(crowded.dtypes)["id"]
+    texts = only(docs, crowded).join(broadcast_if_small(crowded), "id")
+    common = texts.mapInArrow(_counted(size), "counter int, number long").groupBy("counter").agg(F.sum("number").alias("number")).where("number > 1").toArrow()
+    number = np.zeros(COUNTERS, np.int32)
+    number[common["counter"].to_numpy()] = common["number"].to_numpy()
+    schema = f"id {kind}, group {kind}, total long, parity binary, key long, rest long, lead boolean"
+    rows = _dealt(stored(texts.mapInArrow(_rarest(size, threshold, number), schema), "rare_shingles"))
+    pairs = rows.repartition("cell").sortWithinPartitions("cell", "side").mapInArrow(_meeting(threshold), f"id {kind}, other {kind}")
     pairs = pairs.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
     return stored(pairs.withColumn("members", F.lit(0)), "crowded_candidates")
 
@@ -245,22 +330,22 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
     Texts without words (null, empty, punctuation only) are groups of their
     own; a text of fewer than ``size`` words has one shingle, all its words.
     Documents in a bucket with many unlike ones, such as filled-in forms, are
-    also sorted by their signatures, in several orders, and compared with their neighbours.
+    also compared with all others that share one of their rarest shingles.
     Rows that repeat an id are one document, in the group of any of its texts;
     rows without an id are left out. Other columns are ignored.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, total long, whole long, whole2 long, bands array<long>, sketch binary"), "signatures")
+    signed = stored(docs.mapInArrow(_signed(size), f"id {kind}, total long, whole long, whole2 long, bands array<long>"), "signatures")
     same = stored(signed.groupBy("whole", "whole2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "copies")
     copies = signed.select("id", "whole", "whole2").join(broadcast_if_small(same.where("copies > 1")), ["whole", "whole2"])
     copies = copies.select("id", F.col("first").alias("other")).where("id != other").distinct()
     firsts = signed.join(same.select(F.col("first").alias("id"), "whole", "whole2"), ["id", "whole", "whole2"]).dropDuplicates(["id", "whole", "whole2"])
-    firsts = stored(firsts.select("id", "total", "bands", "sketch"), "distinct_signatures")
+    firsts = stored(firsts.select("id", "total", "bands"), "distinct_signatures")
     buckets = _buckets(firsts)
     near = _verified(_candidates(firsts, buckets, threshold), docs, size, threshold)
     linked = components(near.toDF("node", "other"))
     crowded = _crowded(firsts, buckets, linked.toDF("id", "group"))
-    near = _verified(_crowded_candidates(crowded, threshold), docs, size, threshold)
+    near = _verified(_crowded_candidates(crowded, docs, size, threshold), docs, size, threshold)
     grouped = components(linked.toDF("node", "other").union(near).union(copies)).toDF("id", "class_id")
     return docs.select("id").distinct().join(grouped, "id", "left").select(F.col("id").alias(id), F.coalesce("class_id", "id").alias("class_id"))

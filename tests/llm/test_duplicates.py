@@ -86,6 +86,17 @@ def test_near_duplicates_among_filled_in_forms(spark):
     assert len(set(got.values())) == 300
 
 
+def test_near_duplicates_among_many_forms_that_are_nearly_as_alike(spark):
+    """Any two forms overlap by 0.78, and a form and its corrected copy by 0.81."""
+    form, rows = sentence(1, 300), []
+    for i in range(1500):
+        filled, corrected = sentence(10_000 + i, 33), sentence(20_000 + i, 27)
+        rows += [(i, " ".join(form[:100] + filled + form[133:])), (9000 - i, " ".join(form[:100] + filled[:6] + corrected + form[133:]))]
+    got = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
+    assert [i for i in range(1500) if got[i] != got[9000 - i]] == []
+    assert len(set(got.values())) == 1500
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
