@@ -30,5 +30,5 @@ def test_items_and_payments_count_once(spark):
 def test_paid_total_is_the_money_paid(spark, small_dir, duck):
     got = jobs.order_payment_reconciliation(spark, small_dir)
     assert dict(got.dtypes)["difference"] == "decimal(22,2)"
-    paid = duck.execute("select sum(payment_value) from (select distinct order_id, payment_sequential, payment_value from payments)").fetchone()[0]
+    paid = duck.execute("select sum(payment_value) from (select distinct order_id, payment_sequential, payment_value from payments)").fetchall()[0][0]
     assert got.groupBy().sum("paid_total").first()[0] == paid

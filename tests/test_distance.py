@@ -41,7 +41,7 @@ def test_every_shipment_of_real_inputs_is_counted(spark, small_dir, duck):
         "select count(*), avg(floor(epoch(delivered - purchased) / 86400)) from (select distinct order_id, seller_id from order_items) "
         f"join (select distinct order_id, {time('order_purchase_timestamp')} purchased, {time('order_delivered_customer_date')} delivered from market_orders) "
         "using (order_id) where purchased is not null and delivered is not null"
-    ).fetchone()
+    ).fetchall()[0]
     assert sum(r.shipments for r in got) == number
     assert sum(r.shipments * r.avg_delivery_days for r in got) / number == pytest.approx(days)
     assert len(got) > 5

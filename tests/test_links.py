@@ -51,5 +51,5 @@ def test_links_of_real_inputs(spark, small_dir, duck):
         want = duck.execute(
             f"select (select count(*) from {link.child}), (select count(*) from {link.child} where not ({no_null})), "
             f"(select count(*) from {lost}), (select count(*) from (select distinct * from {lost}))"
-        ).fetchone()
+        ).fetchall()[0]
         assert got[link.child, link.parent] == want, link
