@@ -6,11 +6,13 @@ texts, and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import exact_duplicates as exact
-from marketlens.llm import decontamination, language, mixing, near_duplicates, quality, repeated_passages, toxicity, url_filter, warc
+from marketlens.llm import decontamination, language, mixing, near_duplicates, quality, repeated_passages, subwords, toxicity, url_filter, warc
 from marketlens.llm.tables import read
 from marketlens.session import new_path
 
@@ -114,3 +116,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 or more words that a document shares with another one."""
     return repeated_passages.repeated_passages(read(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """The number of subword ids of every document, and digests of the ids and of what they decode to.
+
+    ``model`` is a SentencePiece model, by its path or by its name in the folder TOKENIZER_DIR.
+    """
+    vocabulary = subwords.vocabulary(os.path.join(os.environ.get("TOKENIZER_DIR", ""), model))
+    ids = read(spark, folder, "documents").select("doc_id", subwords.encode(F.col("text"), vocabulary).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(subwords.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
