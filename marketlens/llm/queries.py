@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import exact_duplicates as exact
-from marketlens.llm import decontamination, language, mixing, near_duplicates, quality, repeated_passages, subwords, toxicity, url_filter, warc
+from marketlens.llm import clusters, decontamination, language, mixing, near_duplicates, quality, repeated_passages, subwords, toxicity, url_filter, warc
 from marketlens.llm.tables import read
 from marketlens.session import new_path
 
@@ -131,3 +131,13 @@ def encoded_documents(spark: SparkSession, folder: str, model: str = "piece_bpe_
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(subwords.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 finite components, with the spread of its cluster and of all."""
+    vectors = clusters.whole_vectors(read(spark, folder, "embeddings"), "embedding", size=64, scale=64)
+    found, centroids = clusters.cluster(vectors, "vec_id", "embedding")
+    spread = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()
+    rows = [(r.cluster, int(r.inertia), int(sum(x.inertia for x in spread)), clusters.digest(centroids[r.cluster])) for r in spread]
+    spread = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(spread), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
