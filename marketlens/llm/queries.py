@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import exact_duplicates as exact
-from marketlens.llm import clusters, decontamination, language, mixing, near_duplicates, quality, repeated_passages, subwords, toxicity, url_filter, warc
+from marketlens.llm import clusters, decontamination, divergence, language, mixing, near_duplicates, quality, repeated_passages, subwords, toxicity, url_filter, warc
 from marketlens.llm.tables import read
 from marketlens.session import new_path
 
@@ -141,3 +141,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(r.cluster, int(r.inertia), int(sum(x.inertia for x in spread)), clusters.digest(centroids[r.cluster])) for r in spread]
     spread = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.join(F.broadcast(spread), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the others and of its language."""
+    return divergence.divergence(read(spark, folder, "documents"))
