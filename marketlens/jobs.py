@@ -56,6 +56,11 @@ def build_master(spark: SparkSession, input_dir: str) -> DataFrame:
     return store.master(spark, input_dir)
 
 
+def master_from_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The master built from headered CSV files, ``<input>.csv`` for each input, with their columns in any order."""
+    return store.master(spark, input_dir, "csv")
+
+
 # Revenue and growth
 total_revenue = on_master(revenue.total_revenue)
 monthly_growth = on_master(revenue.monthly_growth)

@@ -6,23 +6,20 @@ a value the type cannot hold becomes NULL instead of failing the job.  Text
 timestamps are parsed strictly (see :mod:`marketlens.functions.timestamps`).
 
 Inputs may be Parquet (one file or folder per input, named ``<input>.parquet``)
-or headered CSV (``<input>.csv``); CSV is read with ``multiLine`` so that quoted
-line breaks inside review comments stay in one row.
+or headered CSV (``<input>.csv``, see :func:`marketlens.sources.csv.read_files`).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, IntegerType, StringType
 
 from marketlens.functions.timestamps import parse_timestamp
 from marketlens.schemas import INPUT_NAMES, INPUTS, TIMESTAMP_COLUMNS
-
-# Text read from CSV that stands for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+from marketlens.sources import csv
 
 
 def input_path(input_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -35,34 +32,36 @@ def read_raw(spark: SparkSession, input_dir: str, name: str, fmt: str = "parquet
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
+        return csv.read_files(spark, path)
     raise ValueError(f"unsupported input format: {fmt}")
 
 
-def _is_null_token(c, fmt: str):
-    if fmt == "csv":
-        return c.isNull() | c.isin(*CSV_NULL_TOKENS)
-    return c.isNull()
+def _cast(raw: DataFrame, name: str, dtype: DataType) -> Column:
+    """Column ``name`` as ``dtype``; NULL where the type cannot hold the value.
+
+    Text such as ``40.0`` is a whole number too: exports write it where a
+    column of whole numbers has gaps.
+    """
+    c = F.col(name)
+    if isinstance(dtype, IntegerType) and isinstance(raw.schema[name].dataType, StringType):
+        number = c.try_cast("decimal(38,9)")
+        c = F.when(number == F.floor(number), number)
+    return c.try_cast(dtype)
 
 
-def type_input(raw: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+def type_input(raw: DataFrame, name: str) -> DataFrame:
     """Select the declared columns by name and cast them; timestamps are parsed."""
     ts = set(TIMESTAMP_COLUMNS.get(name, []))
     cols = []
     for col_name, dtype in INPUTS[name]:
-        c = F.col(col_name)
-        if fmt == "csv":
-            c = F.when(~_is_null_token(c, fmt), c)
-        if col_name in ts:
-            cols.append(parse_timestamp(c).alias(col_name))
-        else:
-            cols.append(c.try_cast(dtype).alias(col_name))
+        c = parse_timestamp(col_name) if col_name in ts else _cast(raw, col_name, dtype)
+        cols.append(c.alias(col_name))
     return raw.select(*cols)
 
 
 def read_inputs(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All nine inputs, typed, as lazy DataFrames."""
-    return {n: type_input(read_raw(spark, input_dir, n, fmt), n, fmt) for n in INPUT_NAMES}
+    return {n: type_input(read_raw(spark, input_dir, n, fmt), n) for n in INPUT_NAMES}
 
 
 def ingest_report(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -81,12 +80,12 @@ def ingest_report(spark: SparkSession, input_dir: str, fmt: str = "parquet") ->
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for i, (col_name, dtype) in enumerate(INPUTS[name]):
             c = F.col(col_name)
-            missing = _is_null_token(c, fmt)
+            missing = c.isNull()
             aggs.append(F.count_if(missing).alias(f"n{i}"))
             if col_name in ts:
                 bad = ~missing & parse_timestamp(c).isNull()
             elif isinstance(stored[col_name], StringType) and not isinstance(dtype, StringType):
-                bad = ~missing & c.try_cast(dtype).isNull()
+                bad = ~missing & _cast(raw, col_name, dtype).isNull()
             else:
                 bad = F.lit(False)
             aggs.append(F.count_if(bad).alias(f"b{i}"))
