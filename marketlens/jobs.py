@@ -27,6 +27,7 @@ from marketlens.plans import (
     revenue,
     maintenance,
     reports,
+    sellers,
     service,
     store,
 )
@@ -340,3 +341,23 @@ def delivery_by_distance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delivery time and lateness per 100 km between seller and buyer."""
     names = ("market_orders", "market_customers", "order_items", "sellers", "geolocation")
     return distance.delivery_by_distance(*(type_input(read_raw(spark, input_dir, name), name) for name in names))
+
+
+def _typed(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
+    """The named inputs with their declared types and parsed times."""
+    return [type_input(read_raw(spark, input_dir, name), name) for name in names]
+
+
+def seller_score_at_purchase(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each order with the mean review score that its seller had when it was bought."""
+    return sellers.score_at_purchase(*_typed(spark, input_dir, "market_orders", "order_items", "reviews"))
+
+
+def seller_backlog_at_purchase(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each order with the number of orders that its seller still had to hand over when it was bought."""
+    return sellers.backlog_at_purchase(*_typed(spark, input_dir, "market_orders", "order_items"))
+
+
+def active_buyers_28_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Day by day, how many different persons bought within the last 28 days."""
+    return approximate.active_buyers(*_typed(spark, input_dir, "market_orders", "market_customers"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import normalize_label
 from marketlens.functions.timestamps import year_month
 from marketlens.plans.common import delivered_rows
 
@@ -30,6 +31,26 @@ def approx_monthly_unique_buyers(m: DataFrame, precision: int = 14) -> DataFrame
     )
 
 
+def active_buyers(orders: DataFrame, customers: DataFrame, days: int = 28, precision: int = 14) -> DataFrame:
+    """(day, active_buyers): estimated distinct persons with a delivered order in the last ``days`` days.
+
+    One row for each calendar day from the first to the last purchase; a day
+    counts itself and the ``days`` - 1 before it. Each day's buyers become one
+    sketch, and every sketch is merged into the days that it counts for, so
+    buyers are read once however long the span is. The relative error is about
+    0.8% at a precision of 14, and small numbers are exact.
+    """
+    people = customers.where("customer_unique_id is not null").select("customer_id", "customer_unique_id").distinct()
+    bought = orders.where((normalize_label("order_status") == "delivered") & F.col("order_purchase_timestamp").isNotNull())
+    bought = bought.select("customer_id", F.to_date("order_purchase_timestamp").alias("day")).join(people, "customer_id")
+    daily = bought.groupBy("day").agg(F.hll_sketch_agg("customer_unique_id", F.lit(precision)).alias("sketch"))
+    counts_for = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    recent = daily.select(counts_for.alias("day"), "sketch").groupBy("day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
+    every = bought.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    every = every.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return every.join(recent, "day", "left").select("day", F.coalesce("buyers", F.lit(0)).cast("long").alias("active_buyers")).orderBy("day")
+
+
 def approx_payment_quantiles(m: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate deciles and quartiles of payment value per method; exact counts.
 

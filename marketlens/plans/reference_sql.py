@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from importlib import resources
 
+from marketlens.schemas import TIMESTAMP_COLUMNS
+
 
 def load(name: str) -> str:
     """The text of ``sql/<name>.sql``."""
@@ -28,3 +30,15 @@ def with_master(name: str) -> str:
     master = load("master").strip().rstrip(";")
     body = load(name).strip().rstrip(";")
     return f"WITH master AS (\n{master}\n)\nSELECT * FROM (\n{body}\n) AS answer"
+
+
+def with_typed_times(name: str) -> str:
+    """One self-contained query: ``name`` over ``typed_orders`` and ``typed_reviews``, the inputs with parsed times."""
+    parts = []
+    for table in ("market_orders", "reviews"):
+        times = ", ".join(
+            f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END AS {c}"
+            for c in TIMESTAMP_COLUMNS[table]
+        )
+        parts.append(f"typed_{table.removeprefix('market_')} AS (SELECT * REPLACE ({times}) FROM {table})")
+    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{load(name).strip()}\n) AS answer"
