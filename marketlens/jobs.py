@@ -36,7 +36,7 @@ from marketlens.session import new_path
 from marketlens.sources import csv
 from marketlens.sources.catalog import preview, publish_table, read_table
 from marketlens.sources.inputs import feed_path, ingest_report, read_raw, type_input
-from marketlens.streaming import feeds
+from marketlens.streaming import feeds, live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -361,3 +361,14 @@ def seller_backlog_at_purchase(spark: SparkSession, input_dir: str) -> DataFrame
 def active_buyers_28_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """Day by day, how many different persons bought within the last 28 days."""
     return approximate.active_buyers(*_typed(spark, input_dir, "market_orders", "market_customers"))
+
+
+def stream_live_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders, revenue and mean review score per purchase date, from three streams."""
+    sources = {name: feed_path(input_dir, name) for name in ("market_orders", "payments", "reviews")}
+    return live.stream_kpis(spark, sources, new_path(spark, "live-kpis"), new_path(spark, "live-kpis-ckpt"))
+
+
+def stream_user_visits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each user's visits, from the stream of events."""
+    return live.stream_visits(spark, feed_path(input_dir, "events"), new_path(spark, "visits"), new_path(spark, "visits-ckpt"))

@@ -52,7 +52,8 @@ def parse_orders(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("purchase_month", year_month("order_purchase_timestamp"))
 
 
-def _run(writer, available_now: bool) -> None:
+def run_query(writer, available_now: bool) -> None:
+    """Start a streaming query and wait for its end; with ``available_now`` it ends once all files are read."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -76,7 +77,7 @@ def orders_to_table(
         .partitionBy("purchase_month")
         .outputMode("append")
     )
-    _run(writer, available_now)
+    run_query(writer, available_now)
     schema = parse_orders(spark.createDataFrame([], input_schema("market_orders"))).schema
     return spark.read.schema(schema).parquet(table_path).select(*ORDERS_TABLE_COLUMNS)
 
@@ -107,7 +108,7 @@ def daily_order_status(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_rewrite_to(result_path))
     )
-    _run(writer, available_now)
+    run_query(writer, available_now)
     return spark.read.parquet(result_path).orderBy("purchase_date", "order_status")
 
 
@@ -129,7 +130,7 @@ def daily_review_scores(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_rewrite_to(result_path))
     )
-    _run(writer, available_now)
+    run_query(writer, available_now)
     return (
         spark.read.parquet(result_path)
         .withColumn("avg_score", F.try_divide(F.col("score_sum").cast("double"), F.col("reviews")))
