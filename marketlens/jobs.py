@@ -18,12 +18,14 @@ from marketlens.plans import (
     approximate,
     catalog,
     customers,
+    delivery_risk,
     distance,
     exploration,
     kpis,
     links,
     master,
     profiles,
+    recommendations,
     revenue,
     maintenance,
     reports,
@@ -372,3 +374,14 @@ def stream_live_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def stream_user_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's visits, from the stream of events."""
     return live.stream_visits(spark, feed_path(input_dir, "events"), new_path(spark, "visits"), new_path(spark, "visits-ckpt"))
+
+
+def product_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Up to five products for each person, from what is bought together."""
+    return recommendations.recommendations(*_typed(spark, input_dir, "market_orders", "market_customers", "order_items"))
+
+
+def late_delivery_risk(spark: SparkSession, input_dir: str, since: str = "2023-07-01", model_path: str | None = None) -> DataFrame:
+    """How likely each order from ``since`` on is to arrive late; the model is stored at ``model_path``."""
+    rows = delivery_risk.known_at_purchase(*_typed(spark, input_dir, "market_orders", "market_customers", "order_items", "products", "sellers"))
+    return delivery_risk.late_delivery_risk(rows, since, model_path or new_path(spark, "late-delivery-model"))
