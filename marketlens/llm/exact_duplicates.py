@@ -7,10 +7,13 @@ hashed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import stored
+from marketlens.llm.url_filter import bloom_filter
 from marketlens.operators.joins import broadcast_if_small
 
 #: Characters at the start of a text that the second step compares.
@@ -29,29 +32,29 @@ def _shared(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.join(broadcast_if_small(stored(groups, name)), keys, "left_semi")
 
 
-def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, keep_id, group_size, kept): one row for each row of ``docs``.
+def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", also: Mapping[str, Column] | None = None) -> DataFrame:
+    """(id, keep_id, group_size, kept, and what ``also`` names): one row for each row of ``docs``.
 
     Texts are equal when they are identical after lower-casing A-Z; null
     counts as empty. Of equal texts the one with the greatest id is kept.
     Rows that repeat an id share its fate and each count in ``group_size``; a
-    null id is kept only where its whole group has none. Other columns are
-    ignored.
+    null id is kept only where its whole group has none. ``also`` names
+    further columns of the result, computed from the same row of ``docs``.
     """
-    docs = docs.select(F.col(id).alias("id"), normalised(F.col(text)).alias("text"))
-    rows = stored(docs.select("id", F.octet_length("text").alias("length"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("prefix")), "lengths")
-    alike = _shared(_shared(rows, ["length"], "same_length"), ["length", "prefix"], "same_prefix")
+    also = also or {}
+    docs = docs.select(F.col(id).alias("id"), normalised(F.col(text)).alias("text"), F.struct(F.lit(0), *(c.alias(name) for name, c in also.items())).alias("also"))
+    rows = stored(docs.select("id", F.octet_length("text").alias("length"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("prefix"), "also"), "lengths")
+    alike = _shared(_shared(rows.drop("also"), ["length"], "same_length"), ["length", "prefix"], "same_prefix")
     ids = stored(alike.select("id").where("id is not null").distinct(), "alike")
-    small = broadcast_if_small(ids)
-    if small is ids:  # too many to broadcast: hashing each text where it lies costs less than moving it
-        full = docs.select("id", F.sha2("text", 256).alias("full")).join(ids, "id", "left_semi")
-    else:
-        full = docs.join(small, "id", "left_semi").select("id", F.sha2("text", 256).alias("full"))
+    # A filter of the ids tells which texts to hash where they lie; only hashes move to meet the ids themselves.
+    near = docs.where(bloom_filter(ids.select(F.col("id").alias("key")), 0, ids.count()).may_hold(F.col("id")))
+    full = near.select("id", F.sha2("text", 256).alias("full")).join(broadcast_if_small(ids), "id", "left_semi")
     full = stored(full.union(docs.where("id is null").select("id", F.sha2("text", 256))), "full_hashes")
     groups = full.groupBy("full").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = stored(groups.where("group_size > 1"), "groups")
     members = full.join(broadcast_if_small(groups), "full").groupBy("id").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
-    found = rows.select("id").join(members, rows["id"].eqNullSafe(members["id"]), "left").select(
-        rows["id"], F.coalesce("keep_id", rows["id"]).alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    found = rows.join(members, rows["id"].eqNullSafe(members["id"]), "left").select(
+        rows["id"], F.coalesce("keep_id", rows["id"]).alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "also"
     )
-    return found.select(F.col("id").alias(id), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
+    kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return found.select(F.col("id").alias(id), "keep_id", "group_size", kept, *(F.col(f"also.{name}") for name in also))

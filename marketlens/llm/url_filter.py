@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.tables import stored
 
-#: Bits for each key, hash functions, and the most bits of one filter (16 MB).
+#: Bits for each key, hash functions, and the most bits of one array (16 MB).
 KEY_BITS, HASHES, MOST_BITS = 8, 5, 1 << 27
 
 
@@ -57,27 +57,46 @@ def _bits(key: Column, level: int, size: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(size)) for i in range(HASHES)]
 
 
+def _part(key: Column, level: int, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(level), F.lit(-1)), F.lit(parts)).cast("int")
+
+
 class BloomFilter(NamedTuple):
     level: int
+    #: Bits of each part; a key belongs to one part.
     size: int
-    #: One row with one array of 64-bit words.
+    parts: int
+    #: One row for each part, with an array of 64-bit words.
     words: DataFrame
 
     def may_hold(self, key: Column) -> Column:
-        words = self.words.scalar()
-        test = lambda bit: F.getbit(F.get(words, F.floor(bit / 64).cast("int")), (bit % 64).cast("int")) == 1
-        return reduce(Column.__and__, map(test, _bits(key, self.level, self.size)))
+        """Whether the filter may hold a key; null where the key is."""
+
+        def holds(part: int) -> Column:
+            words = self.words.where(F.col("part") == part).select("words").scalar()
+            test = lambda bit: F.getbit(F.get(words, F.floor(bit / 64).cast("int")), (bit % 64).cast("int")) == 1
+            return reduce(Column.__and__, map(test, _bits(key, self.level, self.size)))
+
+        mine = _part(key, self.level, self.parts)
+        return reduce(lambda rest, part: F.when(mine == part, holds(part)).otherwise(rest), range(1, self.parts), holds(0))
 
 
 def bloom_filter(keys: DataFrame, level: int, count: int) -> BloomFilter:
-    """A filter of the column ``key``; its size follows ``count`` up to MOST_BITS."""
-    size = 64 * max(1, min(MOST_BITS, count * KEY_BITS) // 64 + 1)
-    bits = keys.select(F.explode(F.array(*_bits(F.col("key"), level, size))).alias("bit"))
+    """A filter of the column ``key``; its size follows ``count``.
+
+    No array has more than MOST_BITS: more keys are dealt over several arrays,
+    so each stays as empty as a small filter.
+    """
+    parts = -(-max(1, count * KEY_BITS) // MOST_BITS)
+    size = 64 * (count * KEY_BITS // parts // 64 + 1)
+    bits = keys.select(_part(F.col("key"), level, parts).alias("part"), F.explode(F.array(*_bits(F.col("key"), level, size))).alias("bit"))
     value = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
-    words = bits.groupBy(F.floor(F.col("bit") / 64).alias("at")).agg(F.bit_or(value).alias("word"))
-    every = keys.sparkSession.range(size // 64).join(words, F.col("id") == F.col("at"), "left")
-    row = every.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("word", F.lit(0)).alias("word")))).alias("words"))
-    return BloomFilter(level, size, stored(row.select(F.col("words.word").alias("words")), "bloom_filter"))
+    words = bits.groupBy("part", F.floor(F.col("bit") / 64).alias("at")).agg(F.bit_or(value).alias("word"))
+    number = size // 64
+    every = keys.sparkSession.range(parts * number).select(F.floor(F.col("id") / number).cast("int").alias("part"), (F.col("id") % number).alias("at"))
+    rows = every.join(words, ["part", "at"], "left").groupBy("part")
+    rows = rows.agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("word", F.lit(0)).alias("word")))).alias("words"))
+    return BloomFilter(level, size, parts, stored(rows.select("part", F.col("words.word").alias("words")), "bloom_filter"))
 
 
 def cascade(universe: DataFrame, listed: DataFrame) -> list[BloomFilter]:
