@@ -41,9 +41,12 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapp
     """``leaves`` (levels, tokens) with each leaf's ``budget`` in tokens.
 
     Siblings that cannot use their share are filled up, and the others divide
-    what is left by weight.
+    what is left by weight. Leaves without a weight, or below a node without
+    one, are left out: no text of theirs can take up any budget.
     """
     shares = None
+    for level in levels:
+        leaves = leaves.where(_weight(F.col(level), weights.get(level, {})) > 0)
     for depth, level in enumerate(levels, 1):
         above, here = list(levels[: depth - 1]), list(levels[:depth])
         nodes = leaves.groupBy(*here).agg((F.sum("tokens") * epochs).alias("room"))
