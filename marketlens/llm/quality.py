@@ -9,9 +9,11 @@ together by stochastic gradient descent.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,27 +78,43 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> np.ndarray:
     return vectors @ (output[:, 1:] - output[:, :1])
 
 
-def learn(labelled: DataFrame, docs: DataFrame) -> np.ndarray:
-    """Weights learned from at most TRAINING_ROWS documents.
+class Model(NamedTuple):
+    weights: np.ndarray
+    #: The score of texts without any features.
+    empty: float
+
+
+def learn(labelled: DataFrame, docs: DataFrame) -> Model:
+    """A model learned from at most TRAINING_ROWS documents.
 
     ``labelled`` has ``id`` and ``label`` (0 or 1), ``docs`` has ``id`` and
-    ``text``. Without labelled documents every score is 0.5.
+    ``text``. Without labelled documents every score is 0.5. Repeated rows
+    count each; rows without an id or label are left out. Other columns are
+    ignored.
     """
+    docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"))
     rows = training_rows(labelled, docs, TRAINING_ROWS).toArrow().combine_chunks()
     texts = rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string())
-    return train(texts, rows["label"].to_numpy())
+    labels = rows["label"].to_numpy()
+    empty = labels[pc.equal(texts, "").to_numpy(zero_copy_only=False)]
+    # Few labels of empty texts are weighed against those of all texts.
+    among_all = (labels.sum() + 0.5) / (len(labels) + 1)
+    return Model(train(texts, labels), float((empty.sum() + among_all) / (len(empty) + 1)))
 
 
-def score(text: Column, weights: np.ndarray) -> Column:
+def score(text: Column, model: Model) -> Column:
     """How likely a text is to be good, from 0 to 1; whole texts are read.
 
-    A null or empty text has no features and scores 0.5.
+    Null and empty texts have no features; their score is learned from the
+    labels of such texts, or else from all labels.
     """
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [mean_weights(features(part), weights)[:, 0] for part, _ in pieces(texts, texts)]
-            yield pa.array(1 / (1 + np.exp(-np.concatenate(parts or [np.zeros(0)]))), pa.float64())
+            parts = [mean_weights(features(part), model.weights)[:, 0] for part, _ in pieces(texts, texts)]
+            found = 1 / (1 + np.exp(-np.concatenate(parts or [np.zeros(0)])))
+            some = pc.fill_null(pc.not_equal(texts, ""), False).to_numpy(zero_copy_only=False)
+            yield pa.array(np.where(some, found, model.empty), pa.float64())
 
     return scored(text)
