@@ -5,7 +5,8 @@ turns a question into a template. Runs of template tokens are hashed and joined
 between benchmark and documents. Where most runs of an item are close together
 in a document, the replaced values are compared: each value of the item must
 stand for one value in the document throughout. Names are known by their
-capitals, so runs of plain lower-case words are joined too.
+capitals, so runs of plain lower-case words are joined too. Where common nouns
+have capitals as well, as in German, capitals don't make a name.
 """
 
 from __future__ import annotations
@@ -24,15 +25,21 @@ UNITS = (
 ).split()
 #: Marks the words of a name; several in a row are one token.
 NAME = "†"
+#: Words for each capitalised one, at least, in a text whose capitals make names.
+WORDS_PER_NAME = 4
 BETWEEN_WORDS = r"(?:[^\p{L}\p{N}_.," + NAME + r"]|[.,](?!\p{N}))+"
 
 
 def with_tokens(rows: DataFrame, text: str, tokens: str) -> DataFrame:
     """``rows`` with a column of the lower-case words and numbers of ``text``, names marked.
 
-    A name is a run of capitalised words inside a sentence, joined to one token.
+    A name is a run of capitalised words, joined to one token. The first word
+    of a sentence counts as one, since it may be: in equal places of other
+    texts it is one too.
     """
-    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll},;] )", NAME)
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<!\p{L})", NAME)
+    names, gaps = F.length(marked) - F.length(text), F.length(text) - F.length(F.replace(F.col(text), F.lit(" ")))
+    marked = F.when(names * WORDS_PER_NAME <= gaps + WORDS_PER_NAME, marked).otherwise(F.col(text))
     joined = F.regexp_replace(tokens, f" (?={NAME})(?<={NAME}" + r"\p{L}{1,60} )", "_")
     joined = F.when(F.contains(tokens, F.lit(NAME)), joined).otherwise(F.col(tokens))
     split = F.split(F.lower(joined), BETWEEN_WORDS)
