@@ -23,6 +23,10 @@ LETTER_OR_DIGIT[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWX
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[*b" \t\r\n\v\f"]] = False
 
+#: Beyond ASCII: what is no part of a word, and letters of scripts that put no spaces between words.
+NO_LETTER = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+ALONE = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -66,6 +70,16 @@ def content(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """Lower-case texts whose words ``words`` can tell apart in any script.
+
+    Punctuation and spaces beyond ASCII become spaces. In scripts without
+    spaces between words, each character is a word.
+    """
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), NO_LETTER, " ")
+    return pc.replace_substring_regex(texts, ALONE, r" \1 ")
+
+
 class Words(NamedTuple):
     """All words of some texts, in order."""
 

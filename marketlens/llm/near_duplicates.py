@@ -19,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.hashing import U64, content, mix, pieces, shingles, words
+from marketlens.llm.hashing import U64, content, folded, mix, pieces, shingles, words
 from marketlens.llm.tables import only, stored
 from marketlens.operators.joins import broadcast_if_small
 
@@ -82,7 +81,7 @@ def _signed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, batch.column(1)):
-                owner, items, counts = multisets(pc.utf8_lower(texts), size)
+                owner, items, counts = multisets(folded(texts), size)
                 times = signatures(owner, items, counts, len(texts), BANDS * ROWS)
                 total = np.bincount(owner, counts, len(texts)).astype(np.int64)
                 some = total > 0
@@ -114,7 +113,7 @@ def _overlaps(size: int, threshold: float):
             for part, lefts in pieces(batch, batch.column("text")):
                 rights = part.column("other_text")
                 n = len(lefts)
-                owner, items, counts = (np.concatenate(x) for x in zip(multisets(pc.utf8_lower(lefts), size), multisets(pc.utf8_lower(rights), size)))
+                owner, items, counts = (np.concatenate(x) for x in zip(multisets(folded(lefts), size), multisets(folded(rights), size)))
                 order = np.lexsort((items, owner))
                 owner, items, counts = owner[order], items[order], counts[order]
                 both = np.flatnonzero((items[1:] == items[:-1]) & (owner[1:] == owner[:-1]))
@@ -167,7 +166,7 @@ def _counted(size: int):
         number = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, texts in pieces(batch, batch["text"]):
-                np.add.at(number, _counter(multisets(pc.utf8_lower(texts), size)[1]), 1)
+                np.add.at(number, _counter(multisets(folded(texts), size)[1]), 1)
         some = np.flatnonzero(number)
         yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(number[some])], ["counter", "number"])
 
@@ -202,7 +201,7 @@ def _rarest(size: int, threshold: float, number: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, batch["text"]):
-                owner, items, counts = multisets(pc.utf8_lower(texts), size)
+                owner, items, counts = multisets(folded(texts), size)
                 parity = _binary(parities(owner, items, counts, len(texts)))
                 common = number[_counter(items)]
                 order = np.lexsort((items, common, owner))
@@ -324,7 +323,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
 
     Groups are the connected components of the pairs whose multisets of
     ``size``-word shingles overlap by ``threshold`` or more. Case, spacing and
-    punctuation do not count. Documents with the same multiset are one node,
+    punctuation do not count, and in scripts without spaces each character is a word. Documents with the same multiset are one node,
     so copies are never compared with each other.
 
     Texts without words (null, empty, punctuation only) are groups of their

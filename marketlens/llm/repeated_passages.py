@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketlens.llm.hashing import BASE, U64, Words, mix, pieces, words
+from marketlens.llm.hashing import BASE, U64, Words, folded, mix, pieces, words
 from marketlens.llm.tables import only, stored
 from marketlens.operators.joins import broadcast_if_small
 
@@ -60,7 +60,7 @@ def _anchors(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, batch["text"]):
-                found = words(pc.utf8_lower(texts))
+                found = words(folded(texts))
                 at, keys = minimisers(found.hashes, found.bounds, size)
                 yield _rows(part["id"], found, at, keys)
 
@@ -73,7 +73,7 @@ def _windows(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, batch["text"]):
-                found = words(pc.utf8_lower(texts))
+                found = words(folded(texts))
                 owner, anchor = pc.list_parent_indices(part["anchors"]).to_numpy(), pc.list_flatten(part["anchors"]).to_numpy()
                 last = np.maximum(found.bounds[owner + 1] - least + 1, found.bounds[owner])  # later runs would leave the text
                 steps = np.zeros(len(found.hashes) + 1, np.int64)
