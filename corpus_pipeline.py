@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept and returns those
 that it keeps; the last one returns them with the epoch they are read in.
 Stages are written to the shared checkpoint folder, so a lost executor never
 costs more than one stage.
+
+Null texts count as empty. Rows without an id are judged by quality and mixed
+like others, but never dropped as copies or for what they hold. Columns beside
+``doc_id``, ``text``, ``lang`` and ``source`` are passed on.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import quality, queries
 from marketlens.llm.decontamination import contaminated
-from marketlens.llm.exact_duplicates import exact_duplicates
+from marketlens.llm.exact_duplicates import exact_duplicates, normalised
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.tables import read, stored
 from marketlens.operators.joins import broadcast_if_small
@@ -35,8 +39,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, the document with the greatest id."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")).select("doc_id"), "copies")
+    """Of equal texts, the document with the greatest id; of rows that repeat it, one."""
+    found = stored(exact_duplicates(docs), "equal_texts")
+    kept = without(docs, found.where(~F.col("kept")).select("doc_id"), "copies")
+    again = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = stored(again, "repeated_rows")
+    if again.isEmpty():
+        return kept
+    once = kept.join(broadcast_if_small(again), "doc_id", "left_semi").withColumn("same_text", normalised(F.col("text")))
+    return without(kept, again, "repeated_ids").unionByName(once.dropDuplicates(["doc_id", "same_text"]).drop("same_text"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
