@@ -39,9 +39,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the equal document that stays, and a digest of its text."""
     docs = read(spark, folder, "documents")
-    digests = docs.select(F.col("doc_id").alias("id"), F.sha2(exact.normalised(F.col("text")), 256).alias("text_sha256"))
-    found = exact.exact_duplicates(docs)
-    return found.join(digests, F.col("doc_id") == F.col("id")).drop("id")
+    return exact.exact_duplicates(docs, also={"text_sha256": F.sha2(exact.normalised(F.col("text")), 256)})
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +74,9 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a training run, with the epoch that each is read in."""
-    return mixed(read(spark, folder, "documents")).select("doc_id", "lang", "source", "epoch", mixing.token_count(F.col("text")).alias("tokens"))
+    found = mixed(read(spark, folder, "documents"))
+    epoch = F.col(found.columns[-1]).alias("epoch")  # documents may have a column of that name
+    return found.select("doc_id", "lang", "source", epoch, mixing.token_count(F.col("text")).alias("tokens"))
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,12 +124,11 @@ def encoded_documents(spark: SparkSession, folder: str, model: str = "piece_bpe_
     ``model`` is a SentencePiece model, by its path or by its name in the folder TOKENIZER_DIR.
     """
     vocabulary = subwords.vocabulary(os.path.join(os.environ.get("TOKENIZER_DIR", ""), model))
-    ids = read(spark, folder, "documents").select("doc_id", subwords.encode(F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
+    return subwords.encode(read(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(subwords.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

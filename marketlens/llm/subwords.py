@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import content, pieces
@@ -255,15 +255,24 @@ def decoded(ids: pa.Array, v: Vocabulary) -> pa.Array:
     return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
 
-def encode(text: Column, v: Vocabulary) -> Column:
-    """The ids of whole texts, ended by the end id; null and empty texts have that one alone."""
+def encode(docs: DataFrame, v: Vocabulary, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, ids, decoded): the ids of each whole text, and the text that they decode to.
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.concat_arrays([encoded(part, v) for part, _ in pieces(texts, texts)] or [pa.array([], pa.list_(pa.int32()))])
+    The end id comes last; null and empty texts have that one alone. Repeated
+    rows and rows without an id are rows like others. Other columns are
+    ignored. Texts go through in small pieces, so that a task needs the same
+    memory for any number of them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in pieces(batch, batch["text"]):
+                ids = encoded(texts, v)
+                yield pa.record_batch([part["id"], ids, decoded(ids, v)], ["id", "ids", "decoded"])
 
-    return ids(text)
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    found = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, decoded string")
+    return found.withColumnRenamed("id", id)
 
 
 def decode(ids: Column, v: Vocabulary) -> Column:

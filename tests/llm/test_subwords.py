@@ -65,11 +65,12 @@ def test_any_ids_can_be_decoded(library, vocabulary):
     assert subwords.decoded(pa.array([None, []], pa.list_(pa.int32())), vocabulary).to_pylist() == [None, ""]
 
 
-def test_columns_on_odd_rows(spark, library, vocabulary):
-    rows = documents(spark, [(i, t) for i, t in ODD]).select("doc_id", "text", subwords.encode("text", vocabulary).alias("ids"))
-    got = rows.withColumn("back", subwords.decode("ids", vocabulary)).collect()
-    assert len(got) == len(ODD)
-    assert all(r.ids == library.encode(r.text or "", add_eos=True) and r.back == (r.text or "") for r in got)
+def test_odd_rows(spark, library, vocabulary):
+    rows = subwords.encode(documents(spark, ODD), vocabulary).withColumn("back", subwords.decode("ids", vocabulary))
+    got = rows.collect()
+    text = dict(ODD)
+    assert sorted(map(str, (r.doc_id for r in got))) == sorted(str(i) for i, _ in ODD)
+    assert all(r.ids == library.encode(text[r.doc_id] or "", add_eos=True) and r.back == r.decoded == (text[r.doc_id] or "") for r in got)
     assert rows.limit(0).collect() == []
 
 
