@@ -26,18 +26,16 @@ UNITS = (
 #: Marks the words of a name; several in a row are one token.
 NAME = "†"
 #: Words for each capitalised one, at least, in a text whose capitals make names.
-WORDS_PER_NAME = 4
+WORDS_PER_NAME = 6
 BETWEEN_WORDS = r"(?:[^\p{L}\p{N}_.," + NAME + r"]|[.,](?!\p{N}))+"
 
 
 def with_tokens(rows: DataFrame, text: str, tokens: str) -> DataFrame:
     """``rows`` with a column of the lower-case words and numbers of ``text``, names marked.
 
-    A name is a run of capitalised words, joined to one token. The first word
-    of a sentence counts as one, since it may be: in equal places of other
-    texts it is one too.
+    A name is a run of capitalised words inside a sentence, joined to one token.
     """
-    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<!\p{L})", NAME)
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll},;] )", NAME)
     names, gaps = F.length(marked) - F.length(text), F.length(text) - F.length(F.replace(F.col(text), F.lit(" ")))
     marked = F.when(names * WORDS_PER_NAME <= gaps + WORDS_PER_NAME, marked).otherwise(F.col(text))
     joined = F.regexp_replace(tokens, f" (?={NAME})(?<={NAME}" + r"\p{L}{1,60} )", "_")

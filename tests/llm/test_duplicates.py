@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
 from marketlens.llm.exact_duplicates import exact_duplicates
@@ -50,6 +51,12 @@ def test_exact_duplicates(spark):
     assert all(r.kept == (r.doc_id == r.keep_id) for r in found)
 
 
+def test_exact_duplicates_carry_columns_of_their_own_row(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "A"), (2, "c")]
+    found = exact_duplicates(documents(spark, rows), also={"length": F.length("text"), "kept_text": F.col("text")})
+    assert sorted((str(r.doc_id), r.kept_text, r.length) for r in found.collect()) == sorted((str(i), t, 1) for i, t in rows)
+
+
 def shingles(t):
     words = "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
@@ -97,6 +104,21 @@ def test_near_duplicates_among_many_forms_that_are_nearly_as_alike(spark):
     assert len(set(got.values())) == 1500
 
 
+#: Made up for the test: a Chinese text, with no spaces between its words.
+CHINESE = "".join(chr(0x4E00 + (i * i * 7919 + i * 31) % 3000) for i in range(200))
+
+
+def test_near_duplicates_in_any_script(spark):
+    typed = " ".join(f"'{w}' - {w}s" for w in sentence(1, 60))
+    printed = typed.replace(" '", " \u2018").replace("' ", "\u2019 ").replace(" - ", "\u00a0\u2014\u00a0")
+    rows = [(1, typed), (2, printed), (3, CHINESE), (4, CHINESE[:90] + "一" + CHINESE[91:]), (5, CHINESE[::-1])]
+    got = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+    assert passages(spark, [(3, CHINESE), (4, CHINESE[100:] + text(1)), (5, "…".join(sentence(2, 55))), (6, " ".join(sentence(2, 55)))]) == {
+        3: [(100, 200)], 4: [(0, 100)], 5: [(0, 55)], 6: [(0, 55)]
+    }
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 

@@ -38,6 +38,14 @@ def test_quality_of_held_out_documents(spark):
     assert found[9001] == found[9002] == 0.5 and all(0 <= x <= 1 for x in found.values())
 
 
+def test_quality_of_empty_texts_is_learned(spark):
+    rows = [(i, text(i), 1) for i in range(100)]
+    labels = spark.createDataFrame([(i, 1) for i in range(100)] + [(9001, 0), (9002, 0)], ["id", "label"])
+    docs = documents(spark, [r[:2] for r in rows] + ODD)
+    found = scores(docs, quality.score(F.col("text"), quality.learn(labels, docs.selectExpr("doc_id as id", "text"))))
+    assert found[9001] == found[9002] < 0.5 < found[1]
+
+
 def test_quality_without_labels(spark):
     docs, labels = halves(spark, [(1, "a b", 1)])
     assert set(scores(docs, quality.score(F.col("text"), quality.learn(labels.limit(0), docs.selectExpr("doc_id as id", "text")))).values()) == {0.5}

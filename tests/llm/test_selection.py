@@ -46,6 +46,17 @@ def test_questions_with_a_word_more_or_less_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_capitals_of_common_nouns_make_no_names(spark):
+    question = "Der Bauer verkauft am Markt 12 Körbe mit Äpfeln und kauft vom Geld 3 Säcke Mehl für seine Bäckerei. Wie viele Körbe bleiben dem Bauer nach dem Markt?"
+    nouns = {"Bauer": "Lehrer", "Markt": "Hafen", "Körbe": "Bücher", "Äpfeln": "Bildern", "Geld": "Onkel", "Säcke": "Kisten", "Mehl": "Papier", "Bäckerei": "Schule"}
+    other = question
+    for noun, instead in nouns.items():
+        other = other.replace(noun, instead)
+    items = spark.createDataFrame([(1, question)], "item_id int, text string")
+    rows = [(1, f"{text(1)}. {other} {text(2)}"), (2, other), (3, question.replace("12", "40").replace(" 3 ", " 5 "))]
+    assert [r.doc_id for r in contaminated(documents(spark, rows), items).collect()] == [3]
+
+
 def test_questions_in_other_case_are_found(spark):
     items = spark.createDataFrame([(1, QUESTION)], "item_id int, text string")
     rows = [(1, f"{text(1)} {QUESTION.lower()} {text(2)}"), (2, f"{text(1)} {QUESTION.upper()} {text(2)}"), (3, f"{text(1)} {QUESTION} {text(2)} {QUESTION.lower()}")]
@@ -62,6 +73,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == pytest.approx({("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 247.5, ("b", "z"): 742.5})
 
 
+def test_text_that_no_weight_allows_takes_up_no_budget(spark):
+    leaves = spark.createDataFrame([("a", "x", 300), ("a", None, 700), ("b", "x", 2000), ("c", "x", 9000)], "top string, leaf string, tokens long")
+    weights = {"top": {"a": 0.5, "b": 0.5}, "leaf": {"x": 1.0}}
+    got = {(r.top, r.leaf): r.budget for r in budgets(leaves, ["top", "leaf"], weights, 1000, 1).collect()}
+    assert got == pytest.approx({("a", "x"): 300, ("b", "x"): 700})
+
+
 def test_mix_meets_its_shares(spark):
     rows = [(i, text(i, 20), "en" if i % 10 else "de") for i in range(3000)]
     docs = documents(spark, rows + [(r[0], r[1], None) for r in ODD])
@@ -85,6 +103,15 @@ def test_cascade_is_exact(spark):
     assert url_filter.cascade(keys, listed.limit(0)) == []
 
 
+def test_more_keys_than_one_array_holds(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_BITS", 1 << 10)
+    keys = spark.range(6000).select(F.concat(F.lit("host"), "id").alias("key"))
+    listed = keys.where(F.xxhash64("key") % 7 == 0)
+    filters = url_filter.cascade(keys, listed)
+    assert filters[0].parts > 5 and len(filters) < 9
+    assert keys.where(url_filter.is_listed(F.col("key"), filters) != (F.xxhash64("key") % 7 == 0)).count() == 0
+
+
 def test_longest_rule_wins(spark):
     rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/")]
     urls = ["https://www.Example.com/en/a?b#c", "http://example.com", "x://notexample.com/en/", "http://a.org/en/", "no url", None, "http://b.com?x://c.org/"]
