@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +31,12 @@ CHUNK = 1 << 20
 OUT_BYTES = 8 << 20
 #: How hard gzip works, from 1 to 9.
 LEVEL = 6
+#: Bytes of a record that are inflated at a time in search of its header's end.
+HEADER_BYTES = 1 << 14
+#: A gzip header with one extra field: magic, method, flags, time, two more
+#: flags, size of the extra field, its name and size, both skip lengths.
+SKIP = struct.Struct("<2sBBIBBH2sHII")
+SKIP_START = (b"\x1f\x8b", 8, 4, 0, 0, 255, 12, b"sl", 8)
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -74,33 +81,30 @@ def archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
-def inflate(content: memoryview) -> Iterator[tuple[bytes, int]]:
-    """The data of a gzip file in pieces, each with the offset that the current member starts at."""
+def inflate(content: memoryview) -> Iterator[bytes]:
+    """The data of a gzip file of one or more members, in pieces."""
     start = 0
     while start < len(content):
         stream, at = zlib.decompressobj(31), start
         while not stream.eof:
             if at >= len(content):
                 raise EOFError("an archive ends inside a gzip member")
-            yield stream.decompress(content[at : at + CHUNK]), start
+            yield stream.decompress(content[at : at + CHUNK])
             at += CHUNK
         start = min(at, len(content)) - len(stream.unused_data)
 
 
-def split(content: memoryview) -> Iterator[tuple[bytes, int]]:
-    """Each whole record of an archive, and the offset of the gzip member that it starts in."""
-    data, member = bytearray(), 0
-    for piece, start in inflate(content):
-        if not data:
-            member = start
+def split(content: memoryview) -> Iterator[bytes]:
+    """Each whole record of an archive."""
+    data = bytearray()
+    for piece in inflate(content):
         data += piece
         while (body := data.find(b"\r\n\r\n") + 4) > 3:
             size = int(fields(data[:body])[b"content-length"])
             if len(data) < body + size + 4:
                 break
-            yield bytes(data[: body + size + 4]), member
+            yield bytes(data[: body + size + 4])
             del data[: body + size + 4]
-            member = start
     if data:
         raise EOFError("an archive ends inside a record")
 
@@ -111,16 +115,49 @@ def fields(header: bytes) -> dict[bytes, bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
+def member(record: bytes) -> bytes:
+    """A record as gzip data whose header says how long it is.
+
+    The length stands in an extra field named ``sl`` (skip lengths: compressed,
+    inflated), so that a reader finds the next record without inflating this
+    one. Other gzip readers pass over the field. The last byte is always 0.
+    """
+    deflate = zlib.compressobj(LEVEL, zlib.DEFLATED, -15)
+    data = deflate.compress(record) + deflate.flush()
+    tail = struct.pack("<II", zlib.crc32(record), len(record))
+    if tail[-1]:  # 16 MB or more: an empty member follows, which ends in 0
+        tail += gzip.compress(b"", mtime=0)
+    length = SKIP.size + len(data) + len(tail)
+    return SKIP.pack(*SKIP_START, length, len(record)) + data + tail
+
+
+def places(archive: memoryview) -> Iterator[tuple[int, int]]:
+    """(offset, length) of each record of an archive that ``normalise`` wrote, from the gzip headers alone."""
+    at = 0
+    while at < len(archive):
+        *start, length, _ = SKIP.unpack_from(archive, at)
+        if tuple(start) != SKIP_START:
+            raise ValueError("an archive has gzip members without skip lengths; normalise it first")
+        yield at, length
+        at += length
+
+
+def header(record: memoryview) -> bytes:
+    """The WARC header of a compressed record; no more of it is inflated than that takes."""
+    stream = zlib.decompressobj(31)
+    data = stream.decompress(record, HEADER_BYTES)
+    while b"\r\n\r\n" not in data and not stream.eof:
+        data += stream.decompress(stream.unconsumed_tail, HEADER_BYTES)
+    return data[: data.find(b"\r\n\r\n")]
+
+
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
             out, size = [], 0
-            for record, _ in split(memoryview(content.as_buffer())):
-                member = gzip.compress(record, LEVEL, mtime=0)
-                if member[-1]:  # the writer supplies the last byte, which is 0 below 16 MB and in an empty member
-                    member += gzip.compress(b"", mtime=0)
-                out.append(member[:-1])
-                size += len(member)
+            for record in split(memoryview(content.as_buffer())):
+                out.append(member(record)[:-1])  # the writer supplies the last byte
+                size += len(out[-1])
                 if size > OUT_BYTES:
                     yield pa.record_batch([pa.array(out, pa.binary())], ["member"])
                     out, size = [], 0
@@ -134,43 +171,55 @@ def normalise(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("path", pa.string()), ("record_id", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            found = [(fields(r[: r.find(b"\r\n\r\n")])[b"warc-record-id"].decode(), at) for r, at in split(memoryview(content.as_buffer()))]
-            ends = [at for _, at in found[1:]] + [len(content.as_buffer())]
-            columns = [[path.as_py()] * len(found), [r for r, _ in found], [at for _, at in found], [end - at for (_, at), end in zip(found, ends)]]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["path", "record_id", "offset", "length"])
+            archive = memoryview(content.as_buffer())
+            rows = [(path.as_py(), fields(header(archive[at : at + size]))[b"warc-record-id"].decode(), at, size) for at, size in places(archive)]
+            yield _batch(rows, schema)
 
 
 def index(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Writes (path, record_id, offset, length) of every record of the archives in ``source`` beside them."""
+    """Writes (path, record_id, offset, length) of every record of the archives in ``source`` beside them.
+
+    ``source`` holds archives that ``normalise`` wrote. Of each record only the
+    header is inflated.
+    """
     archives(spark, source).mapInArrow(_located, "path string, record_id string, offset long, length long").write.parquet(target)
     return spark.read.parquet(target)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
+    texts, numbers = pa.string(), pa.int64()
+    schema = pa.schema([("path", texts), ("offset", numbers), ("record_id", texts), ("record_type", texts), ("refers_to", texts), ("payload_bytes", numbers), ("payload_digest", texts)])
     for batch in batches:
-        for content, places in zip(batch["content"], batch["places"]):
+        for path, content in zip(batch["path"], batch["content"]):
             archive, rows = memoryview(content.as_buffer()), []
-            for place in places.as_py():
-                record = gzip.decompress(archive[place["offset"] : place["offset"] + place["length"]])
-                header, _, block = record[:-4].partition(b"\r\n\r\n")
-                warc, (http, _, payload) = fields(header), block.partition(b"\r\n\r\n")
+            for at, length in places(archive):
+                record = gzip.decompress(archive[at : at + length])
+                head, _, block = record[:-4].partition(b"\r\n\r\n")
+                warc, (http, _, payload) = fields(head), block.partition(b"\r\n\r\n")
                 size, digest = len(payload), hashlib.sha1(payload).hexdigest()
                 if warc[b"warc-type"] == b"revisit":  # the payload is elsewhere; the headers describe it
                     size, digest = int(fields(http)[b"content-length"]), warc[b"warc-payload-digest"].decode().removeprefix("sha1:")
-                rows.append((place["record_id"], warc[b"warc-type"].decode(), warc.get(b"warc-refers-to", b"").decode() or None, size, digest))
-            yield pa.record_batch([pa.array(list(c), t) for c, t in zip(zip(*rows), schema.types)], schema=schema) if rows else schema.empty_table().to_batches()[0]
+                rows.append((path.as_py(), at, warc[b"warc-record-id"].decode(), warc[b"warc-type"].decode(), warc.get(b"warc-refers-to", b"").decode() or None, size, digest))
+            yield _batch(rows, schema)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, schema.types)], schema=schema)
 
 
 def read_records(spark: SparkSession, source: str, located: DataFrame) -> DataFrame:
     """(record_id, record_type, refers_to, payload_bytes, payload_digest) of the records in ``located``.
 
-    Each is inflated on its own, from its offset. ``located`` has rows of
-    ``index``, all or some. Size and digest are those of the full payload,
-    also for revisits.
+    ``located`` has rows of ``index``, all or some. Size and digest are those of
+    the full payload, also for revisits. Archives are read where they lie, a
+    record at a time; only these short rows meet the index, so what is
+    shuffled follows the number of records and not the size of the archives.
     """
-    places = located.groupBy("path").agg(F.collect_list(F.struct("record_id", "offset", "length")).alias("places"))
-    wanted = archives(spark, source).join(places, "path").select("content", "places")
-    return wanted.mapInArrow(_read, "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string")
+    found = archives(spark, source).mapInArrow(
+        _read, "path string, offset long, record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string"
+    )
+    return found.join(located, ["path", "offset"], "left_semi").drop("path", "offset")

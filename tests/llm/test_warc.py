@@ -6,6 +6,8 @@ import gzip
 import hashlib
 import os
 
+import pytest
+
 from marketlens.llm import warc
 
 BIG = "<p>é\r\n\r\n</p>" * 200
@@ -37,3 +39,15 @@ def test_no_pages(spark, tmp_path):
     warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/records")
     places = warc.index(spark, f"{tmp_path}/records", f"{tmp_path}/index")
     assert os.path.isdir(f"{tmp_path}/records") and warc.read_records(spark, f"{tmp_path}/records", places).collect() == []
+
+
+def test_some_records(spark, tmp_path):
+    """Part of an index reads that part, and archives without skip lengths are refused."""
+    table = spark.createDataFrame([(i, "u", "x" * i) for i in range(50)], "page_id long, url string, html string")
+    warc.write_streams(warc.records(table), f"{tmp_path}/streams")
+    warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/records")
+    places = warc.index(spark, f"{tmp_path}/records", f"{tmp_path}/index").where("record_id like '%7>'")
+    got = warc.read_records(spark, f"{tmp_path}/records", places.union(places)).collect()
+    assert sorted((r.record_id, r.payload_bytes) for r in got) == [(f"<urn:page:{i}>", i) for i in (17, 27, 37, 47, 7)]
+    with pytest.raises(ValueError, match="normalise"):
+        list(warc.places(memoryview(gzip.compress(b"WARC/1.1\r\n" * 9))))
