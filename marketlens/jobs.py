@@ -9,6 +9,7 @@ be used on any master table; these wrappers only wire them to input folders.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from marketlens.plans import (
     catalog,
     customers,
     delivery_risk,
+    demand,
     distance,
     exploration,
     kpis,
@@ -29,6 +31,8 @@ from marketlens.plans import (
     revenue,
     maintenance,
     reports,
+    review_texts,
+    scorecards,
     sellers,
     service,
     store,
@@ -385,3 +389,20 @@ def late_delivery_risk(spark: SparkSession, input_dir: str, since: str = "2023-0
     """How likely each order from ``since`` on is to arrive late; the model is stored at ``model_path``."""
     rows = delivery_risk.known_at_purchase(*_typed(spark, input_dir, "market_orders", "market_customers", "order_items", "products", "sellers"))
     return delivery_risk.late_delivery_risk(rows, since, model_path or new_path(spark, "late-delivery-model"))
+
+
+def category_demand_forecast(spark: SparkSession, input_dir: str, since: str = "2023-07-01", months: int = 6) -> DataFrame:
+    """Items that each category is expected to sell in each of the ``months`` from ``since`` on, and what it really sold."""
+    monthly = demand.monthly_items(*_typed(spark, input_dir, "market_orders", "order_items", "products", "category_translation"))
+    return demand.demand_forecast(store.write_table(monthly, new_path(spark, "monthly-items")), date.fromisoformat(since), months)
+
+
+def seller_scorecards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each seller's cancellations, delivery time and reviews by month, and for how long it has been weak."""
+    sold = scorecards.sales(*_typed(spark, input_dir, "market_orders", "order_items", "reviews"))
+    return scorecards.scorecards(sold)
+
+
+def review_words(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words of review titles and messages, and how the reviews that hold them rate."""
+    return review_texts.review_words(*_typed(spark, input_dir, "reviews"))

@@ -8,6 +8,10 @@ Spark job per column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
@@ -204,24 +208,34 @@ def integer_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)]
 
 
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of columns of a batch, six sums over the rows where both have a value."""
+    for batch in batches:
+        known = np.array([c.is_valid() for c in batch.columns], dtype="float64")
+        values = np.array([c.fill_null(0) for c in batch.columns], dtype="float64")
+        i, j = np.triu_indices(len(known))
+        total, squares = values @ known.T, values**2 @ known.T
+        sums = [known @ known.T, total, total.T, squares, squares.T, values @ values.T]
+        yield pa.record_batch([pa.array(x) for x in (i, j, *(s[i, j] for s in sums))], ["i", "j", "n", "x", "y", "xx", "yy", "xy"])
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Pearson r for every ordered pair of columns (diagonal included), pairwise complete.
+    """Pearson r for every ordered pair of whole-number columns (diagonal included), pairwise complete.
 
-    Each row is expanded into one (a, b, x, y) entry per unordered pair and the
-    pairs are aggregated as groups, so the aggregation has four functions
-    whatever the number of columns (partial aggregation keeps one buffer per
-    pair per task).  Each pair is then reported in both orders.
+    Each Arrow batch of rows becomes one row of sums per pair, by a few matrix
+    products, so what is grouped grows with the batches and not with the rows.
+    The sums are whole numbers and are added exactly. NULL when fewer than two
+    rows have both values or either side is constant there.
     """
     columns = columns or integer_columns(df)
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    entries = [
-        F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")
-        )
-        for a, b in pairs
-    ]
-    stacked = df.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
-    half = stacked.groupBy("a", "b").agg(pearson(F.col("x"), F.col("y")).alias("r"))
+    sums = df.select(*columns).mapInArrow(_pair_sums, "i long, j long, n double, x double, y double, xx double, yy double, xy double")
+    whole = [F.sum(F.col(c).cast("decimal(28,0)")).cast("decimal(38,0)").alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")]
+    spread = lambda a, b, ab: F.expr(f"cast(n * {ab} - {a} * {b} as double)")
+    half = sums.groupBy("i", "j").agg(*whole).select("i", "j", spread("x", "x", "xx").alias("vx"), spread("y", "y", "yy").alias("vy"), spread("x", "y", "xy").alias("c"))
+    r = F.try_divide("c", F.sqrt(F.col("vx") * F.col("vy")))
+    names = F.array(*[F.lit(c) for c in columns])
+    # greatest/least skip NULLs, so the clamp must not see a NULL r.
+    half = half.select(names[F.col("i")].alias("a"), names[F.col("j")].alias("b"), F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
     mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
     return half.unionByName(mirrored)
 
