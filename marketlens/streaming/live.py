@@ -36,6 +36,16 @@ def _kpi_parts(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> Da
     return orders.select("purchase_date", F.lit(1).cast("long").alias("orders"), no_money.alias("revenue"), none.alias("points"), none.alias("scores")).union(known)
 
 
+def daily_sums(parts: DataFrame) -> DataFrame:
+    """What a batch adds to each purchase date, in one partition.
+
+    The sums are moved there once they are made: a task that itself sums all
+    partitions holds the memory of each until it ends.
+    """
+    sums = parts.groupBy("purchase_date").agg(*(F.sum(c).alias(c) for c in ("orders", "revenue", "points", "scores")))
+    return sums.withColumn("revenue", F.col("revenue").cast("decimal(22,2)")).repartition(1)
+
+
 def live_kpis(spark: SparkSession, path: str) -> DataFrame:
     """(purchase_date, orders, revenue, avg_review_score) as of the last batch written to ``path``."""
     totals = spark.read.schema(PARTS + ", batch long").parquet(path).groupBy("purchase_date")
@@ -55,8 +65,7 @@ def stream_kpis(spark: SparkSession, sources: dict[str, str], path: str, checkpo
     parts = _kpi_parts(*(read_feed(spark, sources[name], name, files_per_batch) for name in ("market_orders", "payments", "reviews")))
 
     def write(batch: DataFrame, number: int) -> None:
-        sums = batch.groupBy("purchase_date").agg(*(F.sum(c).alias(c) for c in ("orders", "revenue", "points", "scores")))
-        sums.withColumn("revenue", F.col("revenue").cast("decimal(22,2)")).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={number}")
+        daily_sums(batch).write.mode("overwrite").parquet(f"{path}/batch={number}")
 
     run_query(parts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
     return live_kpis(spark, path)

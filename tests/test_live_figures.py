@@ -60,6 +60,14 @@ def test_kpis_from_shuffled_rows_and_restarts(spark, folder, tmp_path):
     assert_same_rows(rows_of_spark(run()), want, "kpis after a restart without new files")
 
 
+def test_no_task_sums_all_partitions_of_a_batch(spark):
+    parts = spark.range(100).selectExpr("date_from_unix_date(int(id % 7)) as purchase_date", "1L as orders", "cast(id as decimal(22,2)) as revenue", "id as points", "1L as scores")
+    sums = live.daily_sums(parts)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and plan.index("Exchange SinglePartition") < plan.index("HashAggregate")
+    assert sorted(tuple(r)[1:] for r in sums.collect())[0] == (14, 665, 665, 14) and sums.rdd.getNumPartitions() == 1
+
+
 def test_kpis_of_an_input_folder(spark):
     folder = data_dir("sf0.01")
     got = jobs.stream_live_kpis(spark, folder)
