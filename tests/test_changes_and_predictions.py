@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -10,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import delivery_risk
+from marketlens.plans import delivery_risk, recommendations
 from marketlens.plans.changes import master_changes
 from marketlens.sources.inputs import read_raw, type_input
 from tests.conftest import data_dir
@@ -66,6 +67,33 @@ def test_recommendations(spark, scale):
     assert len(got) == len(want) > 50 and set(got) == want
 
 
+def made_up_baskets(seed=3, products=60, persons=400):
+    """(person, order, products) of invented buyers, most of whom share a few popular products."""
+    draw = random.Random(seed)
+    names, popular = [f"p{i:02}" for i in range(products)], [1 / (i + 1) for i in range(products)]
+    orders = [(f"c{draw.randrange(persons)}", f"o{i}", set(draw.choices(names, popular, k=draw.choice([1, 1, 2, 3])))) for i in range(900)]
+    return orders + [("many", f"m{i}", {names[i]}) for i in range(20)]
+
+
+@pytest.mark.parametrize("depth", [7, 12, 1000])
+def test_recommendations_from_the_best_partners_are_exact(spark, depth):
+    baskets = made_up_baskets()
+    together, number, bought, want = defaultdict(Counter), Counter(p for *_, b in baskets for p in b), defaultdict(set), set()
+    for who, _, products in baskets:
+        bought[who] |= products
+        for a, b in permutations(products, 2):
+            together[a][b] += 1
+    for who, products in bought.items():
+        scores = sum((together[p] for p in products), Counter())
+        best = sorted((-n, -number[p], p) for p, n in scores.items() if p not in products)[:5]
+        want |= {(who, i, p, -n) for i, (n, _, p) in enumerate(best, 1)}
+    orders = spark.createDataFrame([(o, o) for _, o, _ in baskets], "order_id string, customer_id string")
+    people = spark.createDataFrame([(o, who) for who, o, _ in baskets], "customer_id string, customer_unique_id string")
+    items = spark.createDataFrame([(o, p) for _, o, b in baskets for p in b], "order_id string, product_id string")
+    got = [tuple(r) for r in recommendations.recommendations(orders, people, items, depth=depth).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_late_delivery_risk(spark, tmp_path):
     folder, model = data_dir("sf0.1"), str(tmp_path / "model")
     rows = jobs.late_delivery_risk(spark, folder, model_path=model).collect()
