@@ -32,8 +32,12 @@ def _slug(input_dir: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at a fresh ``path`` and return the stored copy."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at a fresh ``path`` and return the stored copy.
+
+    Identifiers fill most of the tables, and of the codecs only those with
+    entropy coding, such as zstd, make them smaller.
+    """
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
