@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.ids import pack_id, unpack_id
 from marketlens.functions.text import normalize_label, strip_space
 from marketlens.functions.timestamps import floor_days, parse_timestamp
 from marketlens.operators.joins import broadcast_if_small
@@ -47,6 +48,8 @@ CATEGORY_RECODES = {
     "Unknown": "unknown",
 }
 
+IDENTIFIERS = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id", "review_id")
+
 # Text that replaces a missing value during cleaning.
 NO_COMMENT = "No Comment"
 UNKNOWN = "Unknown"
@@ -139,7 +142,9 @@ def merge_inputs(t: dict[str, DataFrame]) -> DataFrame:
     Items are enriched with products, translations and sellers first, and
     buyers with geolocation centroids, so that the three ``order_id`` joins
     (items, payments, reviews) come last and share one partitioning.
+    Identifiers, most of what the joins move, are packed until the end.
     """
+    t = {name: df.withColumns({c: pack_id(c) for c in IDENTIFIERS if c in df.columns}) for name, df in t.items()}
     buyers = join_geo(t["market_customers"], geo_centroids(t["geolocation"]))
     items = join_sellers(
         translate_categories(join_products(t["order_items"], t["products"]), t["category_translation"]),
@@ -147,7 +152,7 @@ def merge_inputs(t: dict[str, DataFrame]) -> DataFrame:
     )
     merged = join_items(join_customers(t["market_orders"], buyers), items)
     merged = join_reviews(join_payments(merged, t["payments"]), t["reviews"])
-    return merged.select(*RAW_MERGE_COLUMNS)
+    return merged.select(*[unpack_id(c).alias(c) if c in IDENTIFIERS else c for c in RAW_MERGE_COLUMNS])
 
 
 def imputation_values(raw: DataFrame) -> dict[str, object]:
