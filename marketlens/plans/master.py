@@ -8,11 +8,11 @@ order's payment is counted once per item and review row.
 
 Plan shape, chosen for large inputs:
 
-* items are enriched with products, category translations and sellers first,
-  so the three ``order_id`` joins (items, payments, reviews) are adjacent and
-  share one hash partitioning of the order side;
-* buyer records are joined to per-(state, city) geolocation centroids before
-  meeting the orders, so the geolocation join never multiplies rows;
+* items are enriched with products and sellers first, so the three
+  ``order_id`` joins (items, payments, reviews) are adjacent and share one
+  hash partitioning of the order side;
+* per-(state, city) geolocation centroids, which never multiply rows, and
+  category translations join last, where nothing is exchanged any more;
 * catalogue sides (geolocation centroids, category translations, products,
   sellers) are broadcast only after a row count shows they are under a
   bound; beyond it they are shuffle-joined and adaptive execution splits
@@ -139,19 +139,17 @@ def join_reviews(df: DataFrame, reviews: DataFrame) -> DataFrame:
 def merge_inputs(t: dict[str, DataFrame]) -> DataFrame:
     """Left-join the nine typed inputs into the 44-column merge, before cleaning.
 
-    Items are enriched with products, translations and sellers first, and
-    buyers with geolocation centroids, so that the three ``order_id`` joins
-    (items, payments, reviews) come last and share one partitioning.
-    Identifiers, most of what the joins move, are packed until the end.
+    Items are enriched with products and sellers first, so that the three
+    ``order_id`` joins (items, payments, reviews) share one partitioning. Town
+    centroids and category translations are few and come last, so that no
+    exchange carries what they add. Identifiers, most of what the joins move,
+    are packed until the end.
     """
     t = {name: df.withColumns({c: pack_id(c) for c in IDENTIFIERS if c in df.columns}) for name, df in t.items()}
-    buyers = join_geo(t["market_customers"], geo_centroids(t["geolocation"]))
-    items = join_sellers(
-        translate_categories(join_products(t["order_items"], t["products"]), t["category_translation"]),
-        t["sellers"],
-    )
-    merged = join_items(join_customers(t["market_orders"], buyers), items)
+    items = join_sellers(join_products(t["order_items"], t["products"]), t["sellers"])
+    merged = join_items(join_customers(t["market_orders"], t["market_customers"]), items)
     merged = join_reviews(join_payments(merged, t["payments"]), t["reviews"])
+    merged = translate_categories(join_geo(merged, geo_centroids(t["geolocation"])), t["category_translation"])
     return merged.select(*[unpack_id(c).alias(c) if c in IDENTIFIERS else c for c in RAW_MERGE_COLUMNS])
 
 

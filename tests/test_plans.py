@@ -63,3 +63,10 @@ def test_order_joins_share_one_partitioning(spark, small_dir):
     assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, ", plan)) == 4
     assert plan.count("SortMergeJoin [order_id") == 3
     assert plan.count("BroadcastHashJoin") == 4
+
+
+def test_exchanges_of_the_merge_carry_no_town_centroids(spark, small_dir):
+    plan = merge_inputs(read_inputs(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    last = [i for i, line in enumerate(joins) if "geolocation_state" in line or "product_category_name" in line]
+    assert len(joins) == 8 and last == [0, 1]
