@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts_by
+from marketlens.session import checkpoint_dir
 
 
 def _stacked(df: DataFrame, measures: list[str]) -> DataFrame:
@@ -44,13 +45,18 @@ def describe_numeric(df: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def _box(values: DataFrame, by: list[str]) -> DataFrame:
-    """Quartiles, whisker ends and outlier count of ``value`` per group ``by``.
+def _stored_counts(values: DataFrame, by: list[str]) -> DataFrame:
+    """Counts ``_w`` of the distinct values ``_v`` per group ``by``, taken in one pass over the rows."""
+    checkpoint_dir(values.sparkSession)
+    return value_counts_by(values.select(*by, F.col("value").cast("double").alias("_v")), by, "_v").checkpoint()
+
+
+def _box(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Quartiles, whisker ends and outlier count per group ``by``.
 
     Everything is read off the counts of distinct values, so that repeated
     values are shuffled once however large their group is.
     """
-    counts = value_counts_by(values.select(*by, F.col("value").cast("double").alias("_v")), by, "_v")
     q = quantiles_of_counts(counts, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lo": F.col("q1") - 1.5 * F.col("iqr"), "_hi": F.col("q3") + 1.5 * F.col("iqr")}
@@ -71,7 +77,7 @@ def _box(values: DataFrame, by: list[str]) -> DataFrame:
 
 def box_stats(df: DataFrame, measures: list[str]) -> DataFrame:
     """Box-plot figures per measure: n, quartiles, IQR, whisker ends, outliers."""
-    return _box(_stacked(df, measures), ["column_name"]).select(
+    return _box(_stored_counts(_stacked(df, measures), ["column_name"]), ["column_name"]).select(
         "column_name", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
     ).orderBy("column_name")
 
@@ -101,13 +107,12 @@ def grouped_box_stats(df: DataFrame, groupings: list[tuple[str, list[str], str]]
                 ),
             )
         )
-    stacked = (
-        df.select(F.explode(F.array_compact(F.array(*entries))).alias("_m"))
-        .select("_m.*")
-        .withColumn("_gid", F.concat_ws("\u0001", "grouping", "group_1", F.coalesce("group_2", F.lit("\u0002"))))
+    stacked = df.select(F.explode(F.array_compact(F.array(*entries))).alias("_m")).select("_m.*")
+    counts = _stored_counts(stacked, ["grouping", "group_1", "group_2"]).withColumn(
+        "_gid", F.concat_ws("\u0001", "grouping", "group_1", F.coalesce("group_2", F.lit("\u0002")))
     )
-    labels = stacked.select("_gid", "grouping", "group_1", "group_2").distinct()
-    box = _box(stacked.select("_gid", "value"), ["_gid"])
+    labels = counts.select("_gid", "grouping", "group_1", "group_2").distinct()
+    box = _box(counts.select("_gid", "_v", "_w"), ["_gid"])
     return (
         box.join(labels, "_gid")
         .select(

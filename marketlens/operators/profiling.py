@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
+from marketlens.operators.joins import broadcast_if_small
+from marketlens.session import checkpoint_dir
+
 
 def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson correlation over rows where both are non-null.
@@ -107,20 +110,27 @@ def describe_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def duplicate_count(df: DataFrame, key: str = "order_id") -> DataFrame:
     """Rows, rows repeating an already seen ``key``, and rows copying another whole row.
 
-    Whole rows are grouped first (NULL equals NULL in grouping), then the
-    distinct rows per key, so one chain of aggregations gives all three counts.
+    Equal rows have equal hashes, so only rows whose hash repeats are compared
+    in full (NULL equals NULL in grouping). All others move as a hash alone.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = whole.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("_keys"),
-        F.coalesce(F.sum("_distinct"), F.lit(0)).alias("_distinct"),
-    ).select(
-        "rows",
-        (F.col("rows") - F.col("_keys")).cast("bigint").alias("order_key_duplicates"),
-        (F.col("rows") - F.col("_distinct")).cast("bigint").alias("exact_row_duplicates"),
+    checkpoint_dir(df.sparkSession)
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint()
+    suspects = hashed.join(broadcast_if_small(repeated), "_hash", "left_semi").select(*df.columns)
+    copies = (
+        suspects.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("exact_row_duplicates"))
+    )
+    keys = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("bigint").alias("order_key_duplicates"),
+        )
     )
+    return keys.crossJoin(copies)
 
 
 def as_text(c: Column, dtype) -> Column:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.distributions import box_stats, grouped_box_stats
+from marketlens.operators.profiling import as_text, duplicate_count
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.operators.ranking import global_row_number, ntile, tile_of_rank
 
@@ -114,3 +116,18 @@ def test_broadcast_only_under_row_and_byte_bounds(spark):
     assert not _is_broadcast_hint(broadcast_if_small(df, max_rows=9))
     assert _is_broadcast_hint(broadcast_if_small(df, max_bytes=10 * 24))
     assert not _is_broadcast_hint(broadcast_if_small(df, max_bytes=10 * 24 - 1))
+
+
+def test_only_rows_with_repeated_hashes_are_compared_in_full(spark):
+    # Hashes skip NULLs, so the first two rows share one without being equal.
+    rows = [("1", "a", None), ("1", None, "a"), ("1", "a", None), ("2", "b", "c"), (None, None, None), (None, None, None)]
+    counts = duplicate_count(spark.createDataFrame(rows, "order_id string, x string, y string"))
+    assert "LeftSemi" in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [(6, 3, 2)]
+
+
+def test_box_figures_read_the_rows_once(spark):
+    df = spark.range(100).selectExpr("id % 10 as v", "id % 2 as g")
+    for box in (box_stats(df, ["v"]), grouped_box_stats(df, [("by_g", ["g"], "v")], as_text)):
+        assert "Range (" not in box._jdf.queryExecution().optimizedPlan().toString()
+        assert sum(r.n for r in box.collect()) == 100
