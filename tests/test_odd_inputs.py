@@ -7,10 +7,12 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.plans import reference_sql
 from marketlens.schemas import INPUT_NAMES
+from marketlens.sources.inputs import read_raw
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 
@@ -55,7 +57,18 @@ def test_questions_on_odd_inputs(spark, odd_duck, name):
     assert_same_rows(rows_of_spark(got), want, name)
 
 
+@pytest.fixture(scope="module")
+def odd_csv_dir(spark, tmp_path_factory):
+    """The same inputs as headered CSV files, for the job that reads those."""
+    folder = tmp_path_factory.mktemp("odd-csv")
+    for name in INPUT_NAMES:
+        rows = read_raw(spark, odd_dir(), name)
+        rows = rows.select(*[F.col(c).cast("string") for c in rows.columns])
+        rows.write.csv(f"{folder}/{name}.csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", _jobs())
-def test_every_job_runs_on_odd_inputs(spark, name):
-    df = getattr(jobs, name)(spark, odd_dir())
+def test_every_job_runs_on_odd_inputs(spark, odd_csv_dir, name):
+    df = getattr(jobs, name)(spark, odd_csv_dir if name == "master_from_csv_files" else odd_dir())
     df.collect()
